@@ -25,7 +25,7 @@ def _money_text(amount: Column, currency: Column) -> Column:
         by_units.setdefault(units, []).append(code)
     expr = None
     for units, codes in sorted(by_units.items()):
-        text = F.format_string(f"%.{units}f", amount.cast(f"decimal(18,{units})"))
+        text = amount.cast(f"decimal(18,{units})").cast("string")
         expr = F.when(currency.isin(*codes), text) if expr is None else \
             expr.when(currency.isin(*codes), text)
     return expr.otherwise(amount.cast("string"))
