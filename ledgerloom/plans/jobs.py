@@ -501,3 +501,26 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = {t: df.drop("ingested_at") for t, df in Inputs(spark, data_dir).feeds().items()}
     return landing.bronze_ingest(spark, landed, os.path.join(work, "raw"),
                                  datetime.now(timezone.utc), work)
+
+
+def nightly_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole nightly job over the landed feed files, into a fresh warehouse below
+    the session's checkpoint folder; returns the per-feed report."""
+    from datetime import timezone
+
+    from ledgerloom.plans.nightly import run_nightly
+    from ledgerloom.session import new_work_dir
+
+    landed = {t: df.drop("ingested_at") for t, df in Inputs(spark, data_dir).feeds().items()}
+    return run_nightly(spark, landed, new_work_dir(spark, "nightly"), datetime.now(timezone.utc))
+
+
+def silver_incremental_merge(spark: SparkSession, data_dir: str,
+                             cut: datetime | None = None) -> DataFrame:
+    """Validated payments built from the loads up to ``cut`` and then upserted one
+    later load at a time; equal to the full rebuild."""
+    from ledgerloom.plans.incremental import incremental_merge
+    from ledgerloom.session import new_work_dir
+
+    return incremental_merge(spark, Inputs(spark, data_dir).feed("payments"),
+                             new_work_dir(spark, "incremental"), cut)
