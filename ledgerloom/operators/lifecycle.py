@@ -23,6 +23,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.frames import one_per_key
 from ledgerloom import catalog
 from ledgerloom.functions.calendar import business_date, local_date
 from ledgerloom.functions.cards import last_valid_day
@@ -38,7 +39,7 @@ DEFAULT_AS_OF = datetime(2026, 11, 1, tzinfo=timezone.utc)
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
     """One row per command id (repeated ids are copies of one command)."""
-    return commands.dropDuplicates(["command_id"])
+    return one_per_key(commands, ["command_id"])
 
 
 def authorization_facts(commands: DataFrame, cards: DataFrame, merchants: DataFrame,
@@ -55,8 +56,8 @@ def authorization_facts(commands: DataFrame, cards: DataFrame, merchants: DataFr
     # estimate allows and falls back to a shuffle join otherwise.
     auth = commands.filter(is_auth)
     other = commands.filter(~is_auth | F.col("command").isNull())
-    auth = (auth.join(card.dropDuplicates(["_card_id"]), auth["card_id"] == F.col("_card_id"), "left")
-            .join(merch.dropDuplicates(["_merchant_id"]),
+    auth = (auth.join(one_per_key(card, ["_card_id"]), auth["card_id"] == F.col("_card_id"), "left")
+            .join(one_per_key(merch, ["_merchant_id"]),
                   auth["merchant_id"] == F.col("_merchant_id"), "left")
             .join(term, auth["terminal_id"] == F.col("_terminal_id"), "left"))
     bd = business_date("ts")
@@ -190,24 +191,42 @@ def _step(hold_days: int):
     return step
 
 
-def replay_payments(facts: DataFrame, hold_days: int = catalog.AUTHORIZATION_HOLD_DAYS) -> DataFrame:
-    """Fold each payment's commands; one row per payment with its final ``state``."""
+STATE_FIELDS = ["status", "currency", "authorized", "captured", "refunded", "hold_end",
+                "auth_ts", "card_id"]
+
+
+def replay_payments(facts: DataFrame, hold_days: int = catalog.AUTHORIZATION_HOLD_DAYS,
+                    prior: DataFrame | None = None) -> DataFrame:
+    """Fold each payment's commands; one row per payment with its final ``state``.
+
+    ``prior`` (payment_id plus the ``STATE_FIELDS`` columns) is the state reached by
+    commands applied earlier, as kept between micro-batches; a payment without one
+    starts from nothing."""
     item = F.struct("ts", "command_id", "command", "amount", "currency", "card_id",
                     "reject_reason", "decline_cause")
-    init = F.lit(None).cast(_STATE_TYPE)
-    init = F.struct(
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("currency"),
-        F.lit(None).cast(MONEY_TYPE).alias("authorized"),
-        F.lit(None).cast(MONEY_TYPE).alias("captured"),
-        F.lit(None).cast(MONEY_TYPE).alias("refunded"),
-        F.lit(None).cast("timestamp").alias("hold_end"),
-        F.lit(None).cast("timestamp").alias("auth_ts"),
-        F.lit(None).cast("string").alias("card_id"),
-        F.array().cast(_STATE_TYPE.split(",out:")[1][:-1]).alias("out"))
     grouped = facts.groupBy("payment_id").agg(F.array_sort(F.collect_list(item)).alias("cmds"))
+    types = {"status": "string", "currency": "string", "authorized": MONEY_TYPE,
+             "captured": MONEY_TYPE, "refunded": MONEY_TYPE, "hold_end": "timestamp",
+             "auth_ts": "timestamp", "card_id": "string"}
+    if prior is not None:
+        p = prior.select(F.col("payment_id").alias("_pid"),
+                         *[F.col(f).alias(f"_s_{f}") for f in STATE_FIELDS])
+        grouped = grouped.join(p, grouped["payment_id"] == p["_pid"], "left")
+        start = {f: F.col(f"_s_{f}").cast(types[f]) for f in STATE_FIELDS}
+    else:
+        start = {f: F.lit(None).cast(types[f]) for f in STATE_FIELDS}
+    out_type = _STATE_TYPE.split(",out:")[1][:-1]
+    init = F.struct(*[start[f].alias(f) for f in STATE_FIELDS],
+                    F.array().cast(out_type).alias("out"))
     return grouped.select("payment_id", F.aggregate("cmds", init, _step(hold_days)).alias("state"))
 
 
+def state_rows(replayed: DataFrame) -> DataFrame:
+    """The state of every replayed payment (including rejected-only ids, whose
+    status stays null), as kept between micro-batches."""
+    return replayed.select("payment_id", *[F.col(f"state.{f}").alias(f) for f in STATE_FIELDS])
+
+
 def verdict_rows(replayed: DataFrame) -> DataFrame:
     """One row per command with its verdict and the facts derived jobs need."""
     return (replayed.select("payment_id", F.col("state.currency").alias("payment_currency"),
@@ -297,7 +316,7 @@ def available_balance(accounts: DataFrame, cards: DataFrame, states: DataFrame,
     at = F.lit(as_of).cast("timestamp")
     held = states.filter((F.col("status") == "CAPTURED")
                          | ((F.col("status") == "AUTHORIZED") & (F.col("hold_end") > at)))
-    card_acct = cards.select("card_id", F.col("account_id").alias("_acct")).dropDuplicates(["card_id"])
+    card_acct = one_per_key(cards.select("card_id", F.col("account_id").alias("_acct")), ["card_id"])
     holds = (held.join(card_acct, "card_id")
              .groupBy("_acct", "currency")
              .agg(F.sum("authorized_amount").alias("_held")))
@@ -310,9 +329,9 @@ def available_balance(accounts: DataFrame, cards: DataFrame, states: DataFrame,
 
 def payment_business_dates(verdicts: DataFrame) -> DataFrame:
     """Business date of each payment: that of the AUTHORIZE that created it."""
-    return (verdicts.filter(F.col("auth_ts").isNotNull())
-            .select("payment_id", business_date("auth_ts").alias("business_date"))
-            .dropDuplicates(["payment_id"]))
+    return one_per_key(verdicts.filter(F.col("auth_ts").isNotNull())
+                       .select("payment_id", business_date("auth_ts").alias("business_date")),
+                       ["payment_id"])
 
 
 def transition_audit(payment_feed: DataFrame) -> DataFrame:

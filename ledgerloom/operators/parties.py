@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.frames import one_per_key
 from ledgerloom import catalog
 from ledgerloom.functions.cards import PAN_PATTERN, card_token, last_valid_day, mask_pan
 
@@ -166,8 +167,8 @@ def card_lifecycle(cards: DataFrame, card_requests: DataFrame) -> DataFrame:
     """Replay BLOCK, UNBLOCK and CANCEL per card in (ts, request_id) order; illegal
     moves and unknown cards are REFUSED and change nothing; CANCELLED is final."""
     reqs = card_requests.filter(F.col("command").isin(*_CARD_MOVES))
-    start = cards.select(F.col("card_id").alias("_cid"), F.col("status").alias("_start")) \
-        .dropDuplicates(["_cid"])
+    start = one_per_key(cards.select(F.col("card_id").alias("_cid"), F.col("status").alias("_start")),
+                        ["_cid"])
     grouped = (reqs.groupBy("card_id")
                .agg(F.array_sort(F.collect_list(F.struct("ts", "request_id", "command")))
                     .alias("reqs")))

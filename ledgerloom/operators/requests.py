@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.frames import one_per_key
 from ledgerloom.functions.calendar import business_date
 from ledgerloom.functions.cards import last_valid_day
 
@@ -103,7 +104,7 @@ def risk_rules(commands: DataFrame, cards: DataFrame, ceiling: int = 1_000_000,
     authorizations of the card in the hour up to it, daily spend per card and
     currency above ``daily_limit`` in the 24 hours up to it, and card unusable on
     the business date. Equal timestamps fall inside the window."""
-    auth = commands.filter(F.col("command") == "AUTHORIZE").dropDuplicates(["command_id"])
+    auth = one_per_key(commands.filter(F.col("command") == "AUTHORIZE"), ["command_id"])
     micros = F.unix_micros("ts")
     hour, day = 3_600_000_000, 86_400_000_000
     w_hour = Window.partitionBy("card_id").orderBy(micros).rangeBetween(-hour + 1, 0)
@@ -112,9 +113,9 @@ def risk_rules(commands: DataFrame, cards: DataFrame, ceiling: int = 1_000_000,
         "command_id", "card_id", "amount", "ts",
         F.when(F.col("card_id").isNotNull(), F.count(F.lit(1)).over(w_hour)).alias("_n_hour"),
         F.when(F.col("card_id").isNotNull(), F.sum("amount").over(w_day)).alias("_sum_day"))
-    card = cards.select(F.col("card_id").alias("_cid"), F.col("status").alias("_st"),
-                        last_valid_day("expiry_month", "expiry_year").alias("_last")) \
-        .dropDuplicates(["_cid"])
+    card = one_per_key(cards.select(F.col("card_id").alias("_cid"), F.col("status").alias("_st"),
+                                    last_valid_day("expiry_month", "expiry_year").alias("_last")),
+                       ["_cid"])
     scored = scored.join(card, scored["card_id"] == card["_cid"], "left")
     usable = ((F.col("_st") == "ACTIVE")
               & F.coalesce(business_date("ts") <= F.col("_last"), F.lit(False)))

@@ -1,78 +1,40 @@
 """Upsert newly landed payment files into the validated payments table instead of
 rebuilding it.
 
-The table is partitioned by ``_id_day``, the UTC day embedded in the payment's
-UUID v7 id (null for other ids). The partition depends on the key alone, so a
-payment's row never moves between partitions, and new payments land in the most
-recent partitions. A batch (one load, i.e. one ``ingested_at``) is validated on its
-own; its clean rows compete with the stored rows of the same payment ids under the
-validated-table survivor order. Only the partitions of those ids are rewritten:
-new partition contents are staged first, then swapped in with dynamic partition
-overwrite, so the table is never read and overwritten by the same job. Merging a
-batch twice changes nothing, so a merge interrupted between staging and swap is
-repaired by running it again.
+The table is a keyed table (see ``ledgerloom.sources.keyed``): partitioned by the
+day inside each payment id, and updated by rewriting only the partitions a batch
+touches. A batch (one load, i.e. one ``ingested_at``) is validated on its own; its
+clean rows compete with the stored rows of the same payment ids under the
+validated-table survivor order, so the result equals a full rebuild whatever the
+batch boundaries, and merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.calendar import local_date
-from ledgerloom.functions.ids import uuid_v7_time
 from ledgerloom.operators import validation as V
+from ledgerloom.sources import keyed
 
 DATASET = "payments"
 KEY = "payment_id"
-PART = "_id_day"
+COLUMNS = V.silver_columns(DATASET)
 
 
-def _with_part(df: DataFrame) -> DataFrame:
-    return df.withColumn(PART, local_date(uuid_v7_time(F.col(KEY)), offset_hours=0))
-
-
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (_with_part(df.select(*V.silver_columns(DATASET))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path))
-
-
-def read_validated(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*V.silver_columns(DATASET))
-
-
-def build_initial(spark: SparkSession, raw: DataFrame, table_path: str,
-                  quarantine_path: str) -> None:
-    """Create the table from the rows landed so far."""
-    parts = V.silver_parts(raw, DATASET)
-    _write_partitions(parts.silver, table_path)
-    V.quarantine_rows(parts.rejected, DATASET).write.mode("append").parquet(quarantine_path)
+def _keep(rows: DataFrame) -> DataFrame:
+    return V.survivors(rows, [KEY], COLUMNS)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str,
-                staging_root: str) -> None:
-    """Merge one landed batch into the table, rewriting only affected partitions."""
+                staging_root: str) -> keyed.Upserted:
+    """Validate one landed batch, quarantine its rejects and upsert its clean rows."""
     parts = V.silver_parts(batch, DATASET)
-    incoming_path = os.path.join(staging_root, uuid.uuid4().hex, "incoming")
-    parts.clean.write.parquet(incoming_path)
-    incoming = spark.read.parquet(incoming_path)
-    current = spark.read.parquet(table_path)
-    keys = _with_part(incoming).select(F.col(KEY).alias("_k"), F.col(PART).alias("_p")).distinct()
-    days = keys.select(F.col("_p").alias(PART)).distinct()
-    affected = current.join(days, current[PART].eqNullSafe(days[PART]), "left_semi")
-    stored_hits = affected.join(keys, affected[KEY] == keys["_k"], "left_semi") \
-        .select(*V.silver_columns(DATASET))
-    untouched = affected.join(keys, affected[KEY] == keys["_k"], "left_anti") \
-        .select(*V.silver_columns(DATASET))
-    contenders = stored_hits.unionByName(incoming.select(*V.silver_columns(DATASET)))
-    merged = V.survivors(contenders, [KEY], V.silver_columns(DATASET))
-    staged = os.path.join(os.path.dirname(incoming_path), "partitions")
-    _write_partitions(untouched.unionByName(merged), staged)
-    _write_partitions(spark.read.parquet(staged), table_path)
     V.quarantine_rows(parts.rejected, DATASET).write.mode("append").parquet(quarantine_path)
+    return keyed.upsert(spark, parts.clean, table_path, KEY, COLUMNS, _keep, staging_root)
 
 
 def incremental_merge(spark: SparkSession, feed: DataFrame, work_dir: str,
@@ -87,14 +49,15 @@ def incremental_merge(spark: SparkSession, feed: DataFrame, work_dir: str,
     if cut is None:
         cut_micros = loads[-4] if len(loads) > 3 else loads[0]
     else:
-        cut_micros = int(cut.timestamp() * 1_000_000) if cut.tzinfo else \
-            int(cut.replace(tzinfo=timezone.utc).timestamp() * 1_000_000)
-    at_cut = F.timestamp_micros(F.lit(cut_micros))
+        aware = cut if cut.tzinfo else cut.replace(tzinfo=timezone.utc)
+        cut_micros = int(aware.timestamp() * 1_000_000)
     table_path = os.path.join(work_dir, "silver_payments")
     quarantine_path = os.path.join(work_dir, "quarantine_payments")
-    build_initial(spark, feed.filter(F.col("ingested_at") <= at_cut), table_path, quarantine_path)
+    staging = os.path.join(work_dir, "staging")
+    first = feed.filter(F.unix_micros("ingested_at") <= F.lit(cut_micros))
+    merge_batch(spark, first, table_path, quarantine_path, staging)
     for load in loads:
         if load > cut_micros:
             batch = feed.filter(F.unix_micros("ingested_at") == F.lit(load))
-            merge_batch(spark, batch, table_path, quarantine_path, os.path.join(work_dir, "staging"))
-    return read_validated(spark, table_path)
+            merge_batch(spark, batch, table_path, quarantine_path, staging)
+    return keyed.read_keyed(spark, table_path, COLUMNS)

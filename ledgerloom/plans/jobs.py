@@ -524,3 +524,61 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str,
 
     return incremental_merge(spark, Inputs(spark, data_dir).feed("payments"),
                              new_work_dir(spark, "incremental"), cut)
+
+
+# --- streams ------------------------------------------------------------------------
+
+def merchant_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue mart maintained by streaming the landed clearing rows."""
+    from ledgerloom.session import new_work_dir
+    from ledgerloom.streaming.common import table_stream
+    from ledgerloom.streaming.revenue import merchant_revenue_stream as run
+
+    return run(spark, table_stream(spark, data_dir, "clearing_feed"),
+               new_work_dir(spark, "revenue-stream"))
+
+
+def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files loaded by streaming the four feeds into a fresh raw store."""
+    import os
+
+    from ledgerloom.session import new_work_dir
+    from ledgerloom.streaming.common import table_stream
+    from ledgerloom.streaming.ingest import ingest_stream as run
+
+    work = new_work_dir(spark, "ingest-stream")
+    landed = {t: table_stream(spark, data_dir, t) for t in catalog.FEED_TABLES.values()}
+    return run(spark, landed, os.path.join(work, "raw"), work)
+
+
+def _lifecycle_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    from ledgerloom.session import new_work_dir
+    from ledgerloom.streaming.common import table_stream
+    from ledgerloom.streaming.lifecycle import payment_lifecycle_stream as run
+
+    i = Inputs(spark, data_dir)
+    return run(spark, table_stream(spark, data_dir, "payment_commands"), i.table("cards"),
+               i.table("merchants"), i.table("terminals"), new_work_dir(spark, "lifecycle-stream"))
+
+
+def payment_lifecycle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts of the payment commands applied as a stream, state kept between
+    micro-batches."""
+    return _lifecycle_stream(spark, data_dir)[0].select(*lifecycle.VERDICT_COLUMNS)
+
+
+def payment_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domain events of the accepted state changes of the streamed command log."""
+    from ledgerloom.streaming.lifecycle import EVENT_COLUMNS
+
+    return _lifecycle_stream(spark, data_dir)[1].select(*EVENT_COLUMNS)
+
+
+def request_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests passed by the streaming de-duplication (24-hour retention)."""
+    from ledgerloom.session import new_work_dir
+    from ledgerloom.streaming.common import table_stream
+    from ledgerloom.streaming.dedup import request_dedup_stream as run
+
+    return run(spark, table_stream(spark, data_dir, "api_requests"),
+               new_work_dir(spark, "dedup-stream"))
