@@ -181,7 +181,7 @@ def test_quarantine_redacts_card_numbers(spark):
     assert q[0].rescued_data == f"p9,{V.REDACTED},{V.REDACTED}9999999"
     assert q[0].detail == "dataset=payments source_file=payments_2026-09-14_B20260914001_v1.csv"
     assert q[0].record_key is None
-    assert not any(re.search(r"[0-9]{13}", v or "") for r in q for v in r)
+    assert not any(re.search(r"[0-9]{13}", v) for r in q for v in r if isinstance(v, str))
 
 
 def test_journal_gate(spark):
