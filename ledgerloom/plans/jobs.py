@@ -582,3 +582,25 @@ def request_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return run(spark, table_stream(spark, data_dir, "api_requests"),
                new_work_dir(spark, "dedup-stream"))
+
+
+def settlement_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlement decisions per batch from computed positions and reported lines,
+    recorded in a run log below the session's checkpoint folder."""
+    from datetime import timezone
+
+    from ledgerloom.plans.settlement_run import run_settlement
+    from ledgerloom.session import new_work_dir
+
+    i = Inputs(spark, data_dir)
+    positions = settlement.net_settlement(i.silver("clearing"))
+    return run_settlement(spark, positions, i.silver("settlement"),
+                          new_work_dir(spark, "settlement-run"), datetime.now(timezone.utc))
+
+
+def bad_load_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger raw table now and as restored before its earliest load that
+    leaves journals unbalanced."""
+    from ledgerloom.plans.restore import restore_ledger
+
+    return restore_ledger(Inputs(spark, data_dir).feed("ledger_entries"))

@@ -16,9 +16,8 @@ from ledgerloom.session import build_session
 def spark():
     session = build_session("ledgerloom-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="ledgerloom-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
