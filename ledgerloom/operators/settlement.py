@@ -125,7 +125,9 @@ def payment_journals(verdicts: DataFrame, business_dates: DataFrame) -> DataFram
     legs = F.array(
         _leg("DUE_FROM_ISSUER", F.when(capture, "DEBIT").otherwise("CREDIT"), amount),
         _leg("DUE_TO_ACQUIRER", F.when(capture, "CREDIT").otherwise("DEBIT"), amount))
-    out = posting.select("command_id", "payment_id", "journal_type", "currency",
+    # Legs post in the payment's currency (a capture of the full amount names none).
+    out = posting.select("command_id", "payment_id", "journal_type",
+                         F.coalesce("payment_currency", "currency").alias("currency"),
                          F.explode(legs).alias("l"))
     out = out.join(business_dates, "payment_id", "left")
     return out.select("command_id", "payment_id", "journal_type", "l.account_code",
