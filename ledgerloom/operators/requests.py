@@ -97,6 +97,31 @@ def request_dedup(requests: DataFrame, retention_hours: int = RETENTION_HOURS) -
 
 RISK_RULES = ("AMOUNT_CEILING", "CARD_UNUSABLE", "DAILY_LIMIT", "VELOCITY")
 
+HOUR_MICROS = 3_600_000_000
+DAY_MICROS = 24 * HOUR_MICROS
+
+
+def trailing_window(df: DataFrame, keys: list[str], width_micros: int, value: str,
+                    out_count: str, out_sum: str) -> DataFrame:
+    """Add the count of rows and the sum of ``value`` over the rows of the same
+    ``keys`` with ``ts`` in (ts - width, ts], equal timestamps included.
+
+    Each key's timeline is cut into buckets one window wide, and every row is also
+    copied into the next bucket as a neighbour. A row's window then lies inside its
+    own bucket, so windows are computed per (key, bucket): a key with a very large
+    share of the rows is spread over as many tasks as it has buckets, and the
+    result is exact."""
+    micros = F.unix_micros("ts")
+    bucket = F.floor(micros / F.lit(width_micros)).cast("long")
+    base = df.withColumn("_t", micros).withColumn("_b", bucket)
+    own = base.withColumn("_probe", F.lit(True))
+    ahead = base.withColumn("_b", F.col("_b") + 1).withColumn("_probe", F.lit(False))
+    w = (Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-width_micros + 1, 0))
+    both = own.unionByName(ahead)
+    return (both.select(*both.columns, F.count(F.lit(1)).over(w).alias(out_count),
+                        F.sum(value).over(w).alias(out_sum))
+            .filter(F.col("_probe")).drop("_t", "_b", "_probe"))
+
 
 def risk_rules(commands: DataFrame, cards: DataFrame, ceiling: int = 1_000_000,
                velocity_limit: int = 10, daily_limit: int = 2_000_000) -> DataFrame:
@@ -104,15 +129,14 @@ def risk_rules(commands: DataFrame, cards: DataFrame, ceiling: int = 1_000_000,
     authorizations of the card in the hour up to it, daily spend per card and
     currency above ``daily_limit`` in the 24 hours up to it, and card unusable on
     the business date. Equal timestamps fall inside the window."""
-    auth = one_per_key(commands.filter(F.col("command") == "AUTHORIZE"), ["command_id"])
-    micros = F.unix_micros("ts")
-    hour, day = 3_600_000_000, 86_400_000_000
-    w_hour = Window.partitionBy("card_id").orderBy(micros).rangeBetween(-hour + 1, 0)
-    w_day = Window.partitionBy("card_id", "currency").orderBy(micros).rangeBetween(-day + 1, 0)
-    scored = auth.select(
-        "command_id", "card_id", "amount", "ts",
-        F.when(F.col("card_id").isNotNull(), F.count(F.lit(1)).over(w_hour)).alias("_n_hour"),
-        F.when(F.col("card_id").isNotNull(), F.sum("amount").over(w_day)).alias("_sum_day"))
+    auth = one_per_key(commands.filter(F.col("command") == "AUTHORIZE"), ["command_id"]) \
+        .select("command_id", "card_id", "amount", "currency", "ts")
+    carded = auth.filter(F.col("card_id").isNotNull())
+    hourly = trailing_window(carded, ["card_id"], HOUR_MICROS, "amount", "_n_hour", "_unused")
+    daily = trailing_window(carded, ["card_id", "currency"], DAY_MICROS, "amount", "_n_day",
+                            "_sum_day")
+    scored = (auth.join(hourly.select("command_id", "_n_hour"), "command_id", "left")
+              .join(daily.select("command_id", "_sum_day"), "command_id", "left"))
     card = one_per_key(cards.select(F.col("card_id").alias("_cid"), F.col("status").alias("_st"),
                                     last_valid_day("expiry_month", "expiry_year").alias("_last")),
                        ["_cid"])
