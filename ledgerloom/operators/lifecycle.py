@@ -53,13 +53,12 @@ def authorization_facts(commands: DataFrame, cards: DataFrame, merchants: DataFr
                              F.col("status").alias("_merchant_status"))
     term = terminals.select(F.col("terminal_id").alias("_terminal_id")).distinct()
     # Party tables are dimension-sized; Spark broadcasts them when its size
-    # estimate allows and falls back to a shuffle join otherwise.
-    auth = commands.filter(is_auth)
-    other = commands.filter(~is_auth | F.col("command").isNull())
-    auth = (auth.join(one_per_key(card, ["_card_id"]), auth["card_id"] == F.col("_card_id"), "left")
-            .join(one_per_key(merch, ["_merchant_id"]),
-                  auth["merchant_id"] == F.col("_merchant_id"), "left")
-            .join(term, auth["terminal_id"] == F.col("_terminal_id"), "left"))
+    # estimate allows and falls back to a shuffle join otherwise. Only AUTHORIZE
+    # commands carry party ids, so other commands simply find no match.
+    joined = (commands.join(one_per_key(card, ["_card_id"]), commands["card_id"] == F.col("_card_id"), "left")
+              .join(one_per_key(merch, ["_merchant_id"]),
+                    commands["merchant_id"] == F.col("_merchant_id"), "left")
+              .join(term, commands["terminal_id"] == F.col("_terminal_id"), "left"))
     bd = business_date("ts")
     usable = ((F.col("_card_status") == "ACTIVE")
               & F.coalesce(bd <= F.col("_card_last_day"), F.lit(False)))
@@ -71,11 +70,8 @@ def authorization_facts(commands: DataFrame, cards: DataFrame, merchants: DataFr
                .when(F.coalesce(F.col("_merchant_status") != "ACTIVE", F.lit(True)),
                      "MERCHANT_INACTIVE")
                .when(F.col("issuer_approved") == F.lit(False), "ISSUER_DECLINED"))
-    auth = auth.select(*commands.columns, reject.alias("reject_reason"),
-                       F.when(reject.isNull(), decline).alias("decline_cause"))
-    other = other.select(*commands.columns, F.lit(None).cast("string").alias("reject_reason"),
-                         F.lit(None).cast("string").alias("decline_cause"))
-    return auth.unionByName(other)
+    return joined.select(*commands.columns, F.when(is_auth, reject).alias("reject_reason"),
+                         F.when(is_auth & reject.isNull(), decline).alias("decline_cause"))
 
 
 _STATE_TYPE = (
@@ -327,13 +323,6 @@ def available_balance(accounts: DataFrame, cards: DataFrame, states: DataFrame,
                          (F.col("balance") - h).cast(SUM_TYPE).alias("available"))
 
 
-def payment_business_dates(verdicts: DataFrame) -> DataFrame:
-    """Business date of each payment: that of the AUTHORIZE that created it."""
-    return one_per_key(verdicts.filter(F.col("auth_ts").isNotNull())
-                       .select("payment_id", business_date("auth_ts").alias("business_date")),
-                       ["payment_id"])
-
-
 def transition_audit(payment_feed: DataFrame) -> DataFrame:
     """Recorded status changes that the payment state machine forbids.
 

@@ -101,26 +101,29 @@ HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
 
 
-def trailing_window(df: DataFrame, keys: list[str], width_micros: int, value: str,
-                    out_count: str, out_sum: str) -> DataFrame:
-    """Add the count of rows and the sum of ``value`` over the rows of the same
-    ``keys`` with ``ts`` in (ts - width, ts], equal timestamps included.
-
-    Each key's timeline is cut into buckets one window wide, and every row is also
-    copied into the next bucket as a neighbour. A row's window then lies inside its
-    own bucket, so windows are computed per (key, bucket): a key with a very large
-    share of the rows is spread over as many tasks as it has buckets, and the
-    result is exact."""
+def with_trailing_windows(df: DataFrame, bucket_micros: int,
+                          windows: list[tuple[list[str], int, Column, str]]) -> DataFrame:
+    """Add trailing-window aggregates over ``ts``: each window is (keys, width,
+    aggregate, name) and covers the rows of the same keys with ts in
+    (ts - width, ts], equal timestamps included. Widths may not exceed
+    ``bucket_micros``.
+
+    Time is cut into buckets ``bucket_micros`` wide and every row is also copied into
+    the next bucket as a neighbour, so a row's window lies inside its own bucket and
+    windows are computed per (keys, bucket): a key with a very large share of the
+    rows is spread over as many tasks as it has buckets, and the result is exact."""
     micros = F.unix_micros("ts")
-    bucket = F.floor(micros / F.lit(width_micros)).cast("long")
-    base = df.withColumn("_t", micros).withColumn("_b", bucket)
-    own = base.withColumn("_probe", F.lit(True))
-    ahead = base.withColumn("_b", F.col("_b") + 1).withColumn("_probe", F.lit(False))
-    w = (Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-width_micros + 1, 0))
-    both = own.unionByName(ahead)
-    return (both.select(*both.columns, F.count(F.lit(1)).over(w).alias(out_count),
-                        F.sum(value).over(w).alias(out_sum))
-            .filter(F.col("_probe")).drop("_t", "_b", "_probe"))
+    base = df.withColumn("_t", micros).withColumn("_b", F.floor(micros / F.lit(bucket_micros))
+                                                  .cast("long"))
+    both = (base.withColumn("_probe", F.lit(True))
+            .unionByName(base.withColumn("_b", F.col("_b") + 1).withColumn("_probe", F.lit(False))))
+    cols = []
+    for keys, width, agg, name in windows:
+        if width > bucket_micros:
+            raise ValueError("a window may not be wider than its bucket")
+        w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-width + 1, 0)
+        cols.append(agg.over(w).alias(name))
+    return both.select(*both.columns, *cols).filter(F.col("_probe")).drop("_t", "_b", "_probe")
 
 
 def risk_rules(commands: DataFrame, cards: DataFrame, ceiling: int = 1_000_000,
@@ -131,12 +134,12 @@ def risk_rules(commands: DataFrame, cards: DataFrame, ceiling: int = 1_000_000,
     the business date. Equal timestamps fall inside the window."""
     auth = one_per_key(commands.filter(F.col("command") == "AUTHORIZE"), ["command_id"]) \
         .select("command_id", "card_id", "amount", "currency", "ts")
-    carded = auth.filter(F.col("card_id").isNotNull())
-    hourly = trailing_window(carded, ["card_id"], HOUR_MICROS, "amount", "_n_hour", "_unused")
-    daily = trailing_window(carded, ["card_id", "currency"], DAY_MICROS, "amount", "_n_day",
-                            "_sum_day")
-    scored = (auth.join(hourly.select("command_id", "_n_hour"), "command_id", "left")
-              .join(daily.select("command_id", "_sum_day"), "command_id", "left"))
+    scored = with_trailing_windows(auth, DAY_MICROS, [
+        (["card_id"], HOUR_MICROS, F.count(F.lit(1)), "_n_hour"),
+        (["card_id", "currency"], DAY_MICROS, F.sum("amount"), "_sum_day")])
+    # The same card is never matched for a missing card id.
+    scored = scored.withColumn("_n_hour", F.when(F.col("card_id").isNotNull(), F.col("_n_hour"))) \
+        .withColumn("_sum_day", F.when(F.col("card_id").isNotNull(), F.col("_sum_day")))
     card = one_per_key(cards.select(F.col("card_id").alias("_cid"), F.col("status").alias("_st"),
                                     last_valid_day("expiry_month", "expiry_year").alias("_last")),
                        ["_cid"])

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import catalog
+from ledgerloom.functions.calendar import business_date
 from ledgerloom.functions.money import fee_split_columns
 from ledgerloom.functions.text import MONEY_TYPE, SUM_TYPE
 from ledgerloom.operators.marts import POSITION_KEYS, null_safe_join
@@ -110,11 +111,11 @@ def clearing_journals(silver_clearing: DataFrame) -> DataFrame:
                     "currency", F.lit("CLEARING").alias("journal_type"), "business_date"))
 
 
-def payment_journals(verdicts: DataFrame, business_dates: DataFrame) -> DataFrame:
+def payment_journals(verdicts: DataFrame) -> DataFrame:
     """Two balanced legs per accepted capture, refund, and reversal of a capture.
 
-    ``verdicts`` are lifecycle verdict rows with ``amount_applied`` and
-    ``had_capture``; ``business_dates`` maps payment_id to its business date."""
+    ``verdicts`` are lifecycle verdict rows; each carries its payment's currency and
+    the time of the AUTHORIZE that created it, whose business date the legs take."""
     acc = verdicts.filter(F.col("verdict") == "ACCEPTED")
     cmd = F.col("command")
     posting = (acc.filter((cmd == "CAPTURE") | (cmd == "REFUND")
@@ -126,12 +127,12 @@ def payment_journals(verdicts: DataFrame, business_dates: DataFrame) -> DataFram
         _leg("DUE_FROM_ISSUER", F.when(capture, "DEBIT").otherwise("CREDIT"), amount),
         _leg("DUE_TO_ACQUIRER", F.when(capture, "CREDIT").otherwise("DEBIT"), amount))
     # Legs post in the payment's currency (a capture of the full amount names none).
-    out = posting.select("command_id", "payment_id", "journal_type",
-                         F.coalesce("payment_currency", "currency").alias("currency"),
-                         F.explode(legs).alias("l"))
-    out = out.join(business_dates, "payment_id", "left")
-    return out.select("command_id", "payment_id", "journal_type", "l.account_code",
-                      "l.direction", "l.amount", "currency", "business_date")
+    return (posting.select("command_id", "payment_id", "journal_type",
+                           F.coalesce("payment_currency", "currency").alias("currency"),
+                           business_date("auth_ts").alias("business_date"),
+                           F.explode(legs).alias("l"))
+            .select("command_id", "payment_id", "journal_type", "l.account_code",
+                    "l.direction", "l.amount", "currency", "business_date"))
 
 
 def settlement_legs(silver_clearing: DataFrame,

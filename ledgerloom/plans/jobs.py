@@ -242,9 +242,7 @@ def post_journals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_journals(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
-    v = i.verdicts()
-    return settlement.payment_journals(v, lifecycle.payment_business_dates(v))
+    return settlement.payment_journals(Inputs(spark, data_dir).verdicts())
 
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:

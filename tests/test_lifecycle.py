@@ -144,7 +144,7 @@ def test_reversal_fail_expire_and_copies(spark):
     assert v["q-3"].verdict == "REFUSED"
     assert s["z"].status == "EXPIRED" and v["z-3"].verdict == "REFUSED"
     verdicts = lifecycle.verdict_rows(rep)
-    legs = settlement.payment_journals(verdicts, lifecycle.payment_business_dates(verdicts)).collect()
+    legs = settlement.payment_journals(verdicts).collect()
     by = {(r.command_id, r.account_code): r for r in legs}
     assert len(legs) == 4
     assert by[("r-2", "DUE_FROM_ISSUER")].direction == "DEBIT"
