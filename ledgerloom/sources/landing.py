@@ -200,11 +200,10 @@ def bronze_ingest(spark: SparkSession, landed: dict[str, DataFrame], raw_root: s
     for table, df in landed.items():
         dataset = DATASET_BY_TABLE[table]
         cols = list(catalog.FEED_COLUMNS[dataset]) + ["_rescued_data"]
-        # One landed file is one day's batch of one feed, so each file's rows are
-        # written by one task into their own partition.
+        # Rows are written by the tasks that read them: a very large file's splits
+        # each add their own part file to the file's partition, in parallel.
         rows = (df.join(loaded, df["source_file"] == loaded["_f"], "left_semi")
-                .select(*cols, stamp.alias("ingested_at"), "source_file")
-                .repartition("source_file"))
+                .select(*cols, stamp.alias("ingested_at"), "source_file"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(raw_table_path(raw_root, table)))
     (report.filter(F.col("status") == "LOADED")
