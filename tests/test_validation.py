@@ -195,3 +195,14 @@ def test_journal_gate(spark):
     with pytest.raises(V.UnbalancedLedger, match="j2"):
         V.assert_journals_balance(silver)
     V.assert_journals_balance(silver.filter(F.col("journal_id") == "j1"))
+
+
+def test_survivors_ignore_input_order_and_partitioning(spark, sf001):
+    from ledgerloom.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "payment_feed")
+    base = V.silver_table(raw, "payments")
+    shuffled = V.silver_table(raw.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5)),
+                              "payments")
+    assert base.count() == shuffled.count()
+    assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
