@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import chains
 from ledgerloom.operators.frames import one_per_key
 from ledgerloom.functions.calendar import business_date
 from ledgerloom.functions.cards import last_valid_day
@@ -35,17 +36,8 @@ _OUT = "array<struct<request_id:string,outcome:string>>"
 _HOLDER = "struct<ts:timestamp,fp:string,finished_at:timestamp,succeeded:boolean>"
 
 
-def idempotent_requests(requests: DataFrame, retention_hours: int = RETENTION_HOURS) -> DataFrame:
-    """EXECUTED, REPLAYED, KEY_REUSED, IN_PROGRESS or INVALID per request.
-
-    A request executes and holds the key when there is no holder, the holder failed
-    and finished by this request's time, or the holder is at least the retention
-    period older. Otherwise a different body reuses the key, and the same body is in
-    progress until the holder finishes, then replayed."""
-    bad = invalid_key(F.col("idem_key"))
-    invalid = requests.filter(bad).select("request_id", "idem_key", "endpoint",
-                                          F.lit("INVALID").alias("outcome"))
-    valid = requests.filter(~bad).withColumn("fp", body_fingerprint(F.col("body")))
+def _idempotency_fold(valid: DataFrame, retention_hours: int) -> DataFrame:
+    """Outcomes of keys with few requests: each key's history folded in one task."""
     grouped = valid.groupBy("idem_key", "endpoint").agg(F.array_sort(F.collect_list(
         F.struct("ts", "request_id", "fp", "finished_at", "succeeded"))).alias("reqs"))
 
@@ -67,17 +59,84 @@ def idempotent_requests(requests: DataFrame, retention_hours: int = RETENTION_HO
         return F.struct(new_holder.alias("holder"), F.concat(acc["out"], F.array(row)).alias("out"))
 
     init = F.struct(F.lit(None).cast(_HOLDER).alias("holder"), F.array().cast(_OUT).alias("out"))
-    classified = (grouped.select("idem_key", "endpoint",
-                                 F.explode(F.aggregate("reqs", init, step)["out"]).alias("r"))
-                  .select("r.request_id", "idem_key", "endpoint", "r.outcome"))
-    return classified.unionByName(invalid)
+    return (grouped.select("idem_key", "endpoint",
+                           F.explode(F.aggregate("reqs", init, step)["out"]).alias("r"))
+            .select("r.request_id", "idem_key", "endpoint", "r.outcome"))
+
+
+# Keys with more requests than this are resolved without collecting their history.
+FOLD_LIMIT = 10_000
+KEYS = ["idem_key", "endpoint"]
+
+
+def _split_hot(valid: DataFrame, fold_limit: int) -> tuple[DataFrame, DataFrame]:
+    counts = valid.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.filter(F.col("_n") > fold_limit).select(*KEYS)
+    return (valid.join(hot, KEYS, "left_anti"), valid.join(hot, KEYS, "left_semi"))
+
+
+def _idempotency_chains(valid: DataFrame, retention_hours: int) -> DataFrame:
+    """Outcomes of keys with many requests, found as the chain of key holders.
+
+    A holder frees its key at min(ts + retention, finished_at when it failed); the
+    next holder is the first later request at or after that time."""
+    t = F.unix_micros("ts")
+    free = F.least(t + F.lit(retention_hours * 3_600_000_000),
+                   F.when(F.col("succeeded") == F.lit(False), F.unix_micros("finished_at")))
+    base = valid.select(*KEYS, "request_id", "fp", "finished_at", "ts", t.alias("t"),
+                        free.alias("_free"))
+    points = base.select(*KEYS, "t", F.col("request_id").alias("id"))
+    queries = base.select(*KEYS, F.col("request_id").alias("q_id"),
+                          F.greatest("_free", "t").alias("q_t"),
+                          F.when(F.col("_free") > F.col("t"), F.lit("")).otherwise(F.col("request_id"))
+                          .alias("q_id_after"))
+    links = chains.successor(points, queries, KEYS).select(F.col("q_id").alias("id"), "next_id")
+    heads = (points.groupBy(*KEYS).agg(F.min(F.struct("t", "id")).alias("_h"))
+             .select(F.col("_h.id").alias("id")))
+    holders = chains.chain_members(heads, links)
+    flagged = base.join(holders.select(F.col("id").alias("request_id"), F.lit(True).alias("_holds")),
+                        "request_id", "left")
+    held = flagged.filter(F.col("_holds").isNull())
+    prev = chains.predecessor(
+        flagged.filter(F.col("_holds")).select(*KEYS, "t", F.col("request_id").alias("id")),
+        held.select(*KEYS, F.col("request_id").alias("q_id"), F.col("t").alias("q_t"),
+                    F.col("request_id").alias("q_id_at")), KEYS)
+    holder = base.select(F.col("request_id").alias("prev_id"), F.col("fp").alias("_h_fp"),
+                         F.col("finished_at").alias("_h_finished"))
+    judged = (held.join(prev.withColumnRenamed("q_id", "request_id"), "request_id")
+              .join(holder, "prev_id", "left"))
+    outcome = (F.when(F.col("_h_fp") != F.col("fp"), "KEY_REUSED")
+               .when(F.col("_h_finished").isNull() | (F.col("_h_finished") > F.col("ts")), "IN_PROGRESS")
+               .otherwise("REPLAYED"))
+    executed = flagged.filter(F.col("_holds")).select("request_id", *KEYS,
+                                                      F.lit("EXECUTED").alias("outcome"))
+    return executed.unionByName(judged.select("request_id", *KEYS, outcome.alias("outcome")))
+
+
+def idempotent_requests(requests: DataFrame, retention_hours: int = RETENTION_HOURS,
+                        fold_limit: int = FOLD_LIMIT) -> DataFrame:
+    """EXECUTED, REPLAYED, KEY_REUSED, IN_PROGRESS or INVALID per request.
 
+    A request executes and holds the key when there is no holder, the holder failed
+    and finished by this request's time, or the holder is at least the retention
+    period older. Otherwise a different body reuses the key, and the same body is in
+    progress until the holder finishes, then replayed.
 
-def request_dedup(requests: DataFrame, retention_hours: int = RETENTION_HOURS) -> DataFrame:
-    """Requests that pass: no earlier passed request of the same (key, endpoint) in
-    the retention period before them (ts, then request_id order). Batch form of the
-    streaming de-duplication."""
-    ok = requests.filter(~invalid_key(F.col("idem_key")))
+    Keys with at most ``fold_limit`` requests are folded in order per key; busier
+    keys are resolved as a chain of holders (``ledgerloom.operators.chains``), so no
+    key's history is collected whatever its size. Both give the same outcomes."""
+    bad = invalid_key(F.col("idem_key"))
+    invalid = requests.filter(bad).select("request_id", "idem_key", "endpoint",
+                                          F.lit("INVALID").alias("outcome"))
+    valid = requests.filter(~bad).withColumn("fp", body_fingerprint(F.col("body")))
+    small, hot = _split_hot(valid, fold_limit)
+    out = _idempotency_fold(small, retention_hours).unionByName(invalid)
+    if not hot.isEmpty():
+        out = out.unionByName(_idempotency_chains(hot, retention_hours))
+    return out
+
+
+def _dedup_fold(ok: DataFrame, retention_hours: int) -> DataFrame:
     grouped = ok.groupBy("idem_key", "endpoint").agg(
         F.array_sort(F.collect_list(F.struct("ts", "request_id"))).alias("reqs"))
     out_t = "array<struct<ts:timestamp,request_id:string>>"
@@ -95,6 +154,37 @@ def request_dedup(requests: DataFrame, retention_hours: int = RETENTION_HOURS) -
             .select("r.request_id", "idem_key", "endpoint", "r.ts"))
 
 
+def _dedup_chains(ok: DataFrame, retention_hours: int) -> DataFrame:
+    """Passed requests of busy keys: the chain in which each passed request is
+    followed by the first request at least the retention period later."""
+    t = F.unix_micros("ts")
+    base = ok.select(*KEYS, "request_id", "ts", t.alias("t"))
+    points = base.select(*KEYS, "t", F.col("request_id").alias("id"))
+    queries = base.select(*KEYS, F.col("request_id").alias("q_id"),
+                          (F.col("t") + F.lit(retention_hours * 3_600_000_000)).alias("q_t"),
+                          F.lit("").alias("q_id_after"))
+    links = chains.successor(points, queries, KEYS).select(F.col("q_id").alias("id"), "next_id")
+    heads = (points.groupBy(*KEYS).agg(F.min(F.struct("t", "id")).alias("_h"))
+             .select(F.col("_h.id").alias("id")))
+    passed = chains.chain_members(heads, links)
+    return base.join(passed.select(F.col("id").alias("request_id")), "request_id", "left_semi") \
+        .select("request_id", *KEYS, "ts")
+
+
+def request_dedup(requests: DataFrame, retention_hours: int = RETENTION_HOURS,
+                  fold_limit: int = FOLD_LIMIT) -> DataFrame:
+    """Requests that pass: no earlier passed request of the same (key, endpoint) in
+    the retention period before them (ts, then request_id order). Batch form of the
+    streaming de-duplication. Busy keys are resolved as chains, as in
+    ``idempotent_requests``."""
+    ok = requests.filter(~invalid_key(F.col("idem_key")))
+    small, hot = _split_hot(ok, fold_limit)
+    out = _dedup_fold(small, retention_hours)
+    if not hot.isEmpty():
+        out = out.unionByName(_dedup_chains(hot, retention_hours))
+    return out
+
+
 RISK_RULES = ("AMOUNT_CEILING", "CARD_UNUSABLE", "DAILY_LIMIT", "VELOCITY")
 
 HOUR_MICROS = 3_600_000_000
