@@ -69,9 +69,15 @@ FOLD_LIMIT = 10_000
 KEYS = ["idem_key", "endpoint"]
 
 
-def _split_hot(valid: DataFrame, fold_limit: int) -> tuple[DataFrame, DataFrame]:
+def _split_hot(valid: DataFrame, fold_limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of keys with at most ``fold_limit`` rows, rows of busier keys or None).
+
+    The per-key count is a partial aggregation; when no key is busy (one small
+    action finds out) the input is returned as it is."""
     counts = valid.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.filter(F.col("_n") > fold_limit).select(*KEYS)
+    if hot.isEmpty():
+        return valid, None
     return (valid.join(hot, KEYS, "left_anti"), valid.join(hot, KEYS, "left_semi"))
 
 
@@ -131,7 +137,7 @@ def idempotent_requests(requests: DataFrame, retention_hours: int = RETENTION_HO
     valid = requests.filter(~bad).withColumn("fp", body_fingerprint(F.col("body")))
     small, hot = _split_hot(valid, fold_limit)
     out = _idempotency_fold(small, retention_hours).unionByName(invalid)
-    if not hot.isEmpty():
+    if hot is not None:
         out = out.unionByName(_idempotency_chains(hot, retention_hours))
     return out
 
@@ -180,7 +186,7 @@ def request_dedup(requests: DataFrame, retention_hours: int = RETENTION_HOURS,
     ok = requests.filter(~invalid_key(F.col("idem_key")))
     small, hot = _split_hot(ok, fold_limit)
     out = _dedup_fold(small, retention_hours)
-    if not hot.isEmpty():
+    if hot is not None:
         out = out.unionByName(_dedup_chains(hot, retention_hours))
     return out
 
