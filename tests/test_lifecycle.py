@@ -241,3 +241,23 @@ def test_fold_matches_brute_force_on_whole_table(spark, sf0001):
     want = _brute_force(commands, cards, merchants, terminals)
     assert os.path.basename(sf0001) == "sf0.001"
     assert got == want
+
+
+def test_busy_cards_replayed_by_day_match_whole_replay(spark, sf001):
+    cards = read_table(spark, sf001, "cards")
+    reqs = read_table(spark, sf001, "card_requests")
+    whole = parties.card_lifecycle(cards, reqs)
+    by_day = parties.card_lifecycle(cards, reqs, fold_limit=0)
+    assert whole.count() == by_day.count()
+    assert whole.exceptAll(by_day).count() == 0
+    c, _, _ = parties_frames(spark)
+    c = c.unionByName(c.filter("card_id = 'c3'").selectExpr(
+        "'c9' AS card_id", "account_id", "card_token", "pan_masked", "card_scheme", "expiry_month",
+        "expiry_year", "'LOST' AS status", "issuer_id"))
+    many = spark.createDataFrame(
+        [(f"q{i:04d}", ["BLOCK", "UNBLOCK", "CANCEL", "BLOCK"][i % 4 if i < 200 else 0],
+          ["c9", "c1", "zz"][i % 3] if i % 5 else "c1", at(minutes=97 * i)) for i in range(240)],
+        "request_id string, command string, card_id string, ts timestamp")
+    a = parties.card_lifecycle(c, many)
+    b = parties.card_lifecycle(c, many, fold_limit=5)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
