@@ -1,13 +1,17 @@
 """Payment commands applied as they arrive, with each payment's state kept between
 micro-batches, and the domain events of accepted state changes.
 
-Each micro-batch drops command ids already applied, joins the party checks, and
-folds each payment's new commands (ts, then command id) starting from the state its
-earlier commands left, with the same fold as the batch replay. The micro-batch's
-verdicts, the new states of the payments it touched, and its events are written to
-``verdicts/epoch=N``, ``states/epoch=N`` and ``events/epoch=N``; state is read from
-earlier epochs only, so a replayed micro-batch recomputes exactly the same output.
-Commands must arrive in ts order per payment, as they do from the command log.
+Each micro-batch joins the party checks and folds each payment's new commands (ts,
+then command id) starting from the state its earlier commands left, with the same
+fold as the batch replay. A payment's state also remembers the command ids it has
+seen, so a copy of a command arriving later is applied once without scanning past
+verdicts. The micro-batch's verdicts, the new states of the payments it touched, and
+its events are written to ``verdicts/epoch=N``, ``states/epoch=N`` and
+``events/epoch=N``; every ``SNAPSHOT_EVERY`` epochs the state changes are folded
+into ``snapshots/epoch=N``, so a micro-batch reads one snapshot and a few changes.
+State is read from earlier epochs only, so a replayed micro-batch recomputes exactly
+the same output. Commands must arrive in ts order per payment, as they do from the
+command log.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import lifecycle
-from ledgerloom.streaming.common import read_epochs, run_to_end, write_epoch
+from ledgerloom.streaming.common import epoch_path, epochs, read_epochs, run_to_end, write_epoch
 
 EVENT_COLUMNS = ["command_id", "payment_id", "event_type", "status", "occurred_at"]
 
@@ -39,37 +43,74 @@ def payment_events(verdicts: DataFrame) -> DataFrame:
                     F.col("status_after").alias("status"), F.col("ts").alias("occurred_at")))
 
 
-def _prior_states(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    log = read_epochs(spark, root, before=epoch)
-    if log is None:
+SNAPSHOT_EVERY = 10
+
+
+def _snapshot_root(work_dir: str) -> str:
+    return os.path.join(work_dir, "snapshots")
+
+
+def _prior_states(spark: SparkSession, work_dir: str, epoch: int) -> DataFrame | None:
+    """Latest state per payment before ``epoch``: the newest snapshot before it plus the
+    state changes of the epochs after that snapshot."""
+    snaps = [e for e in epochs(spark, _snapshot_root(work_dir)) if e < epoch]
+    base = spark.read.parquet(epoch_path(_snapshot_root(work_dir), snaps[-1])) if snaps else None
+    deltas = [e for e in epochs(spark, os.path.join(work_dir, "states"))
+              if e < epoch and (not snaps or e > snaps[-1])]
+    parts = ([base] if base is not None else []) + [
+        spark.read.parquet(epoch_path(os.path.join(work_dir, "states"), e)) for e in deltas]
+    if not parts:
         return None
-    latest = log.groupBy("payment_id").agg(F.max_by(F.struct(*lifecycle.STATE_FIELDS),
-                                                    F.col("_epoch")).alias("s"))
-    return latest.select("payment_id", *[F.col(f"s.{f}").alias(f) for f in lifecycle.STATE_FIELDS])
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part)
+    fields = lifecycle.STATE_FIELDS + ["applied"]
+    latest = log.groupBy("payment_id").agg(F.max_by(F.struct(*fields), F.col("_epoch")).alias("s"))
+    return latest.select("payment_id", *[F.col(f"s.{f}").alias(f) for f in fields])
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, work_dir: str,
                 cards: DataFrame, merchants: DataFrame, terminals: DataFrame) -> None:
-    verdict_root = os.path.join(work_dir, "verdicts")
     state_root = os.path.join(work_dir, "states")
     commands = lifecycle.distinct_commands(batch)
-    applied = read_epochs(spark, verdict_root, before=epoch)
-    if applied is not None:
-        done = applied.select(F.col("command_id").alias("_done"))
-        commands = commands.join(done, commands["command_id"] == done["_done"], "left_anti")
-    facts = lifecycle.authorization_facts(commands, cards, merchants, terminals)
-    prior = _prior_states(spark, state_root, epoch)
+    prior = _prior_states(spark, work_dir, epoch)
     if prior is not None:
-        touched = facts.select(F.col("payment_id").alias("_p")).distinct()
+        touched = commands.select(F.col("payment_id").alias("_p")).distinct()
         prior = prior.join(touched, prior["payment_id"] == touched["_p"], "left_semi")
+        # A command id applied earlier (a copy arriving again) is applied once: each
+        # payment's state remembers the command ids it has seen.
+        seen = prior.select(F.col("payment_id").alias("_sp"), F.col("applied").alias("_seen"))
+        commands = (commands.join(seen, commands["payment_id"] == seen["_sp"], "left")
+                    .filter(~F.coalesce(F.array_contains("_seen", F.col("command_id")), F.lit(False)))
+                    .drop("_sp", "_seen"))
+    facts = lifecycle.authorization_facts(commands, cards, merchants, terminals)
     replayed = lifecycle.replay_payments(facts, prior=prior)
     staged = os.path.join(work_dir, "staging", str(epoch))
     replayed.write.mode("overwrite").parquet(staged)
     replayed = spark.read.parquet(staged)
     verdicts = lifecycle.verdict_rows(replayed)
-    write_epoch(verdicts, verdict_root, epoch)
-    write_epoch(lifecycle.state_rows(replayed).withColumn("_epoch", F.lit(epoch)), state_root, epoch)
+    write_epoch(verdicts, os.path.join(work_dir, "verdicts"), epoch)
+    new_ids = verdicts.groupBy(F.col("payment_id").alias("_np")).agg(
+        F.collect_list("command_id").alias("_new"))
+    states = lifecycle.state_rows(replayed)
+    if prior is not None:
+        old = prior.select(F.col("payment_id").alias("_op"), F.col("applied").alias("_old"))
+        states = states.join(old, states["payment_id"] == old["_op"], "left")
+    else:
+        states = states.withColumn("_old", F.lit(None).cast("array<string>"))
+    states = (states.join(new_ids, states["payment_id"] == new_ids["_np"], "left")
+              .select("payment_id", *lifecycle.STATE_FIELDS,
+                      F.concat(F.coalesce("_old", F.array().cast("array<string>")),
+                               F.coalesce("_new", F.array().cast("array<string>"))).alias("applied"),
+                      F.lit(epoch).alias("_epoch")))
+    write_epoch(states, state_root, epoch)
     write_epoch(payment_events(verdicts), os.path.join(work_dir, "events"), epoch)
+    snaps = [e for e in epochs(spark, _snapshot_root(work_dir)) if e < epoch]
+    if epoch - (snaps[-1] if snaps else -1) >= SNAPSHOT_EVERY:
+        # Fold the state changes since the last snapshot into a new one, so later
+        # micro-batches read one snapshot and a few changes.
+        full = _prior_states(spark, work_dir, epoch + 1)
+        write_epoch(full.withColumn("_epoch", F.lit(epoch)), _snapshot_root(work_dir), epoch)
 
 
 def payment_lifecycle_stream(spark: SparkSession, commands: DataFrame, cards: DataFrame,

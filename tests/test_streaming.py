@@ -53,7 +53,10 @@ def test_revenue_stream_equals_batch_mart(spark, sf0001, scratch):
     _same(streamed.withColumn("source_files", flat), batch.withColumn("source_files", flat))
 
 
-def test_lifecycle_stream_equals_batch_replay(spark, sf0001, scratch):
+def test_lifecycle_stream_equals_batch_replay(spark, sf0001, scratch, monkeypatch):
+    from ledgerloom.streaming import lifecycle as stream_lifecycle
+
+    monkeypatch.setattr(stream_lifecycle, "SNAPSHOT_EVERY", 2)
     src = os.path.join(sf0001, "payment_commands.parquet")
     chunks = _cut(src, "ts", 5)
     landing, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
@@ -68,6 +71,11 @@ def test_lifecycle_stream_equals_batch_replay(spark, sf0001, scratch):
     _same(verdicts.select(*lifecycle.VERDICT_COLUMNS), batch.select(*lifecycle.VERDICT_COLUMNS))
     _same(events, payment_events(batch))
     assert events.groupBy("command_id").count().filter("count > 1").count() == 0
+    assert os.path.isdir(os.path.join(work, "snapshots"))
+    # The first file lands again under a new name: its commands were applied already.
+    _land(chunks[:1], landing, 100)
+    again, _ = payment_lifecycle_stream(spark, folder_stream(spark, landing, like, 1), *tables, work)
+    _same(again.select(*lifecycle.VERDICT_COLUMNS), batch.select(*lifecycle.VERDICT_COLUMNS))
 
 
 def test_dedup_stream_equals_batch(spark, sf0001, scratch):
