@@ -8,6 +8,7 @@ and count as word characters, and only the six ASCII white-space characters are
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -26,12 +27,12 @@ def ascii_lower(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """Lower-cased words of a text in order; null and word-less texts give an empty array."""
-    return F.transform(raw_words(text), ascii_lower)
+    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), NOT_WORD), "")
 
 
-def raw_words(text: Column) -> Column:
-    """Words of a text in order, in their own case."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), NOT_WORD), lambda w: w != "")
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` or a lambda in it reads it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def without_spaces(text: Column) -> Column:

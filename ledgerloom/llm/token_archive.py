@@ -1,7 +1,7 @@
 """Token ids of a corpus as compressed, searchable shards.
 
 Documents are tokenised in id order, each shard by one task. A shard is one Parquet file
-of segments; a segment holds some million tokens as a wavelet matrix beside the ids and
+of segments; a segment holds a quarter of a million tokens or more as a wavelet matrix beside the ids and
 lengths of its documents. Spark writes and reads the files, so lost tasks are simply
 repeated and any storage that Spark knows will do.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 
 from ledgerloom.llm.wavelet import WaveletMatrix
 
-SEGMENT_TOKENS = 1 << 20
+SEGMENT_TOKENS = 1 << 18
 CACHED_WORDS = 1_000_000
 END_OF_DOCUMENT = 0
 
@@ -41,9 +42,9 @@ class WordTokens(dict):
     """Token ids, as packed integers, of words that follow one blank. Byte-level BPE never
     merges across the start of a word, so a text's ids are those of its words in a row."""
 
-    def __init__(self, tokenizer: Tokenizer, kind: type):
+    def __init__(self, tokenizer: Tokenizer, code: str):
         super().__init__()
-        self.tokenizer, self.kind, self.runs = tokenizer, kind, {}
+        self.tokenizer, self.model, self.code, self.runs = tokenizer, tokenizer.model, code, {}
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = (b for b in range(256) if b not in plain)
@@ -51,16 +52,20 @@ class WordTokens(dict):
         self.signs = {b: b for b in plain} | {b: 256 + k for k, b in enumerate(others)}
 
     def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
         if any(s in text for s in self.special):
             return self._library(text)
         first, *rest = text.split(" ")
-        if not all(rest) or text.isspace() or any(w[0].isspace() or w[-1].isspace() for w in (first or " ", *rest)):
+        try:
+            if first[-1:].isspace():
+                raise WhiteSpaceRun
+            return self._word(first, "") + b"".join(map(self.__getitem__, rest))
+        except WhiteSpaceRun:
             first, *rest = WORD_BREAK.split(text)
-        return self._word(first, "") + b"".join(map(self.__getitem__, rest))
+            return self._word(first, "") + b"".join(self.get(w) or self._word(w, " ") for w in rest)
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise WhiteSpaceRun
         if len(self) >= CACHED_WORDS:
             self.clear()
             self.runs.clear()
@@ -71,18 +76,23 @@ class WordTokens(dict):
         if not PLAIN.fullmatch(word):
             return self._library(blank + word)
         first, *rest = PLAIN_RUNS.findall(word)
-        return b"".join(self.runs.get(r) or self._run(r) for r in (blank + first, *rest))
+        ids = self.runs.get(blank + first) or self._run(blank + first)
+        for run in rest:
+            ids += self.runs.get(run) or self._run(run)
+        return ids
 
     def _run(self, run: str) -> bytes:
-        signs = run.encode().decode("latin-1").translate(self.signs)
-        self.runs[run] = ids = self._pack([t.id for t in self.tokenizer.model.tokenize(signs)])
+        signs = run.replace(" ", "Ġ") if run.isascii() and "\n" not in run else (
+            run.encode().decode("latin-1").translate(self.signs))
+        self.runs[run] = ids = array(self.code, [t.id for t in self.model.tokenize(signs)]).tobytes()
         return ids
 
     def _library(self, text: str) -> bytes:
-        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
 
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
+class WhiteSpaceRun(Exception):
+    """A blank stands next to other white space, so it need not start a word."""
 
 
 def write_token_archive(docs: DataFrame, path: str, tokenizer_file: str | None = None,
@@ -123,14 +133,15 @@ def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
 def _segments(shared, bits: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        kind = np.uint16 if bits <= 16 else np.uint32
-        words, end = WordTokens(Tokenizer.from_str(shared.value), kind), np.array([END_OF_DOCUMENT], kind).tobytes()
+        code = "H" if bits <= 16 else "I"
+        words, end = WordTokens(Tokenizer.from_str(shared.value), code), array(code, [END_OF_DOCUMENT])
+        width, end = end.itemsize, end.tobytes()
         shard, start = TaskContext.get().partitionId(), 0
         ids, parts, held = [], [], 0
 
         def segment() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(parts), kind)
-            lengths = [len(p) // kind().itemsize for p in parts]
+            tokens = np.frombuffer(b"".join(parts), f"u{width}")
+            lengths = [len(p) // width for p in parts]
             row = {"shard": shard, "start": start, "n_tokens": len(tokens), "bits": bits, "doc_ids": ids,
                    "lengths": lengths, "planes": WaveletMatrix.encode(tokens, bits).to_bytes()}
             return pa.RecordBatch.from_pylist([row], pa.schema([
@@ -141,7 +152,7 @@ def _segments(shared, bits: int) -> Callable[[Batches], Batches]:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids.append(doc_id)
                 parts.append(words.encode(text) + end)
-                held += len(parts[-1]) // kind().itemsize
+                held += len(parts[-1]) // width
                 if held >= SEGMENT_TOKENS:
                     yield segment()
                     start, held, ids, parts = start + held, 0, [], []

@@ -23,9 +23,9 @@ class WaveletMatrix:
     def encode(cls, tokens: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
         for bit in reversed(range(bits)):
-            ones = (tokens & tokens.dtype.type(1 << bit)).astype(bool)
+            ones = (tokens >> bit & 1).astype(bool)
             planes.append(np.packbits(ones, bitorder="little"))
-            tokens = np.concatenate([tokens[~ones], tokens[ones]])
+            tokens = np.concatenate([tokens.take(np.flatnonzero(~ones)), tokens.take(np.flatnonzero(ones))])
         return cls(planes, len(tokens))
 
     def decode(self) -> np.ndarray:
@@ -33,10 +33,10 @@ class WaveletMatrix:
         tokens = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
-            zeros = self.size - np.count_nonzero(ones)
+            zeros = np.flatnonzero(~ones)
             before = np.empty_like(tokens)
-            before[~ones] = tokens[:zeros]
-            before[ones] = tokens[zeros:] | tokens.dtype.type(1 << bit)
+            before[zeros] = tokens[:len(zeros)]
+            before[np.flatnonzero(ones)] = tokens[len(zeros):] | tokens.dtype.type(1 << bit)
             tokens = before
         return tokens
 
