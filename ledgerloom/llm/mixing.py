@@ -76,8 +76,8 @@ def mixture(docs: DataFrame, max_repetitions: float = REPETITIONS, target_entrop
     added = {"_mix_source": F.coalesce(F.col(source_col).cast("string"), F.lit("")),
              "_mix_block": F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), F.lit(BLOCKS)).cast("int")}
     docs = docs.drop("_epoch", "_position", "_mix_reads", "_mix_read", *added).withColumns(added)
-    tokens = F.sum(F.coalesce(F.size(F.split(F.col(text_col).cast("string"), " ")), F.lit(0)).cast("long"))
-    blocks = stage(docs.groupBy(*added).agg(F.greatest(tokens, F.lit(0)).alias("tokens")), "blocks")
+    tokens = F.when(F.length(text_col) > 0, F.size(F.split(text_col, " "))).otherwise(0).cast("long")
+    blocks = stage(docs.groupBy(*added).agg(F.sum(tokens).alias("tokens")), "blocks")
     plan = stage(reading_plan(blocks, max_repetitions, target_entropy, seed), "plan")
     return (docs.join(plan, [*added]).withColumn("_mix_read", F.explode("_mix_reads"))
             .withColumns({"_epoch": F.col("_mix_read.epoch"), "_position": F.col("_mix_read.position")})
