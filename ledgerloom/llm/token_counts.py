@@ -96,6 +96,6 @@ def frequent_words(spark: SparkSession, docs: DataFrame, most: int = FREQUENT_WO
     a sketch each, first to one of a few mergers, and no words are shuffled."""
     words = docs.select(F.explode(F.split("text", " ")).alias("word"), (F.spark_partition_id() % 32).alias("part"))
     sketches = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {4 * most})").alias("sketch"))
-    row = (sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {4 * most})").alias("sketch"))
+    row = (sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {4 * most})").alias("sketch"))
            .select(F.expr(f"approx_top_k_estimate(sketch, {most})").alias("top")).first())
     return [x["item"] for x in row["top"] if x["item"]] if row else []
