@@ -100,11 +100,11 @@ def _step(hold_days: int):
                       .when(~cur_ok, "CURRENCY_MISMATCH")
                       .when(F.coalesce(cap_amt <= 0, F.lit(True)), "NON_POSITIVE_AMOUNT")
                       .when(cap_amt > acc["authorized"], "EXCEEDS_AUTHORIZED"))
-        # Refund: within what is left of the captured amount.
-        ref_amt = F.coalesce(amt_in, acc["captured"] - acc["refunded"])
+        # Refund: a stated amount in the payment's currency, within what is left of the captured amount.
+        ref_amt = amt_in
         ref_total = (acc["refunded"] + ref_amt).cast(MONEY_TYPE)
         ref_reason = (F.when(st != "SETTLED", "ILLEGAL_TRANSITION")
-                      .when(~cur_ok, "CURRENCY_MISMATCH")
+                      .when(~x["currency"].eqNullSafe(acc["currency"]), "CURRENCY_MISMATCH")
                       .when(F.coalesce(ref_amt <= 0, F.lit(True)), "NON_POSITIVE_AMOUNT")
                       .when(F.coalesce(ref_total > acc["captured"], F.lit(True)),
                             "EXCEEDS_CAPTURED"))

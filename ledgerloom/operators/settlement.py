@@ -91,7 +91,7 @@ def _leg(account: str, direction: Column | str, amount: Column) -> Column:
 def clearing_journals(silver_clearing: DataFrame) -> DataFrame:
     """Legs that take each record's gross positions down to net and book the scheme
     fee. A refund posts the same legs with absolute amounts and sides swapped; legs
-    of zero are not posted."""
+    of zero are not posted, and neither is anything for a record of no known type."""
     i, s = F.col("interchange_fee"), F.col("scheme_fee")
     refund = F.col("transaction_type") == "REFUND"
     dr = F.when(refund, "CREDIT").otherwise("DEBIT")
@@ -103,7 +103,7 @@ def clearing_journals(silver_clearing: DataFrame) -> DataFrame:
     legs = F.array(_leg("DUE_TO_ACQUIRER", dr, amt(i + s)),
                    _leg("DUE_FROM_ISSUER", cr, amt(i)),
                    _leg("SCHEME_FEE_REVENUE", cr, amt(s)))
-    return (silver_clearing.filter(i.isNotNull() & s.isNotNull())
+    return (silver_clearing.filter(F.col("transaction_type").isin("PURCHASE", "REFUND") & i.isNotNull() & s.isNotNull())
             .select("clearing_record_id", "currency", "business_date",
                     F.explode(legs).alias("l"))
             .filter(F.col("l.amount") != 0)
@@ -147,7 +147,7 @@ def settlement_legs(silver_clearing: DataFrame,
     legs = F.array(leg(F.col("issuer_id"), "ISSUER", g - i),
                    leg(F.col("acquirer_id"), "ACQUIRER", -(g - i - s)),
                    leg(F.lit(network_id), "NETWORK", -s))
-    return (silver_clearing.filter(i.isNotNull() & s.isNotNull())
+    return (silver_clearing.filter(F.col("transaction_type").isin("PURCHASE", "REFUND") & i.isNotNull() & s.isNotNull())
             .select("business_date", "currency", "batch_id", F.explode(legs).alias("l"))
             .select("l.participant_id", "l.participant_type", "business_date", "currency",
                     "batch_id", "l.leg"))

@@ -6,12 +6,6 @@ quarantine with a reason. Clean rows are then reduced to one survivor per busine
 key. Rules run on the raw text, before any cast, so the evidence of why a row is
 wrong survives.
 
-Rules are Spark SQL predicates, so a feed's whole rule list reaches the JVM as a
-few expression strings. Values are parsed once (``_t_{column}``) and the rules read
-the parsed columns. Each rule is one field of a one-row ``inline``, so the fields
-compile to small separate methods and a filter on the reason stays above the
-parsing step.
-
 The survivor per key is a ``min(struct)`` aggregation: Spark combines it partially
 before the shuffle, so a key holding a large share of the rows costs no more than
 any other key.
@@ -27,141 +21,32 @@ from pyspark.sql import functions as F
 from ledgerloom import catalog
 from ledgerloom.functions.money import has_excess_decimals
 from ledgerloom.functions.text import (
-    DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN, MASKED_PAN_PATTERN, MONEY_TYPE,
-    PAN_RUN_PATTERN, REDACTED, SUM_TYPE, TIMESTAMP_PATTERN,
+    DECIMAL_PATTERN, MASKED_PAN_PATTERN, MONEY_TYPE, REDACTED, SUM_TYPE, parse_as, redact_pan_runs,
 )
+from ledgerloom.operators import rules
 
 REASON = "_reason"
-UNCASTABLE = "UNCASTABLE_VALUE"
-
-
-def _lit(pattern: str) -> str:
-    """A regex as a raw Spark SQL string literal."""
-    return f"r'{pattern}'"
-
-
-def _in(values: tuple[str, ...]) -> str:
-    return "(" + ", ".join(f"'{v}'" for v in values) + ")"
-
-
-DEC = _lit(DECIMAL_PATTERN)
-
-# Typed value of well-shaped text, else null; {c} is the column.
-PARSE_SQL = {
-    "money": "CASE WHEN {c} RLIKE " + DEC + " THEN try_cast({c} AS decimal(18,4)) END",
-    "int": "CASE WHEN {c} RLIKE " + _lit(INTEGER_PATTERN) + " THEN try_cast({c} AS int) END",
-    "timestamp": ("CASE WHEN {c} RLIKE " + _lit(TIMESTAMP_PATTERN)
-                  + " THEN try_to_timestamp({c}, \"yyyy-MM-dd'T'HH:mm:ssXXX\") END"),
-    "date": "CASE WHEN {c} RLIKE " + _lit(DATE_PATTERN) + " THEN try_to_date({c}, 'yyyy-MM-dd') END",
-}
-
-
-def _malformed(key: str) -> str:
-    return f"_rescued_data IS NOT NULL OR {key} IS NULL"
-
-
-def _not_decimal(c: str) -> str:
-    return f"{c} IS NOT NULL AND NOT ({c} RLIKE {DEC})"
-
-
-def _jpy_fraction(c: str) -> str:
-    return f"currency = 'JPY' AND {c} RLIKE " + _lit(r"\.[0-9]*[1-9]")
-
-
-def _blank(c: str) -> str:
-    return f"({c} IS NULL OR {c} = '')"
-
-
-# Ordered rules per feed, as (reason, SQL predicate). The first predicate that is
-# true names the row's reason; a null predicate does not fire. ``_t_x`` is the
-# typed value of column ``x``. UNCASTABLE_VALUE (a value that fails its typed
-# cast) is appended to every list.
-RULES: dict[str, tuple[tuple[str, str], ...]] = {
-    "payments": (
-        ("MALFORMED_ROW", _malformed("payment_id")),
-        ("MISSING_REQUIRED_FIELD", "amount IS NULL OR currency IS NULL OR status IS NULL"),
-        ("UNMASKED_PAN", f"NOT (pan_masked RLIKE {_lit(MASKED_PAN_PATTERN)})"),
-        ("UNKNOWN_CURRENCY", f"currency NOT IN {_in(catalog.CURRENCIES)}"),
-        ("MALFORMED_AMOUNT", _not_decimal("amount")),
-        ("NEGATIVE_AMOUNT", "_t_amount < 0"),
-        ("INVALID_MINOR_UNITS", _jpy_fraction("amount")),
-        ("UNKNOWN_STATUS", f"status NOT IN {_in(catalog.PAYMENT_STATUSES)}"),
-        ("MISSING_DECLINE_REASON", f"status = 'DECLINED' AND {_blank('decline_reason')}"),
-        ("AUTHORIZED_EXCEEDS_REQUESTED", "_t_authorized_amount > _t_amount"),
-        ("CAPTURED_EXCEEDS_AUTHORIZED", "_t_captured_amount > _t_authorized_amount"),
-        ("REFUNDED_EXCEEDS_CAPTURED", "_t_refunded_amount > _t_captured_amount"),
-        ("MALFORMED_TIMESTAMP",
-         f"created_at IS NOT NULL AND NOT (created_at RLIKE {_lit(TIMESTAMP_PATTERN)})"),
-        ("MALFORMED_BUSINESS_DATE",
-         f"business_date IS NOT NULL AND NOT (business_date RLIKE {_lit(DATE_PATTERN)})"),
-    ),
-    "ledger_entries": (
-        ("MALFORMED_ROW", _malformed("entry_id")),
-        ("MISSING_REQUIRED_FIELD", "journal_id IS NULL OR amount IS NULL OR direction IS NULL"),
-        ("UNKNOWN_CURRENCY", f"currency NOT IN {_in(catalog.CURRENCIES)}"),
-        ("MALFORMED_AMOUNT", _not_decimal("amount")),
-        ("NEGATIVE_AMOUNT", "_t_amount < 0"),
-        ("INVALID_MINOR_UNITS", _jpy_fraction("amount")),
-        ("UNKNOWN_DIRECTION", f"direction NOT IN {_in(catalog.DIRECTIONS)}"),
-    ),
-    "clearing": (
-        ("MALFORMED_ROW", _malformed("clearing_record_id")),
-        ("UNKNOWN_CURRENCY", f"currency NOT IN {_in(catalog.CURRENCIES)}"),
-        ("MALFORMED_AMOUNT", _not_decimal("gross_amount")),
-        ("UNKNOWN_TRANSACTION_TYPE", f"transaction_type NOT IN {_in(catalog.TRANSACTION_TYPES)}"),
-        ("FEE_RECONCILIATION_FAILED",
-         f"gross_amount RLIKE {DEC} AND _t_interchange_fee + _t_scheme_fee + _t_acquirer_margin"
-         " + _t_net_to_merchant <> _t_gross_amount"),
-    ),
-    "settlement": (
-        ("MALFORMED_ROW", _malformed("settlement_id")),
-        ("UNKNOWN_CURRENCY", f"currency NOT IN {_in(catalog.CURRENCIES)}"),
-        ("MALFORMED_AMOUNT", _not_decimal("net_amount")),
-        ("UNKNOWN_PARTICIPANT_TYPE", f"participant_type NOT IN {_in(catalog.PARTICIPANT_TYPES)}"),
-        ("UNKNOWN_STATUS", f"status NOT IN {_in(catalog.SETTLEMENT_STATUSES)}"),
-        ("NET_DOES_NOT_RECONCILE",
-         f"net_amount RLIKE {DEC} AND _t_gross_debits - _t_gross_credits <> _t_net_amount"),
-        ("EXECUTED_WITHOUT_TIMESTAMP", f"status = 'EXECUTED' AND {_blank('executed_at')}"),
-    ),
-}
 
 
 def reasons_for(dataset: str) -> list[str]:
-    return [name for name, _ in RULES[dataset]] + [UNCASTABLE]
+    return list(rules.ORDER[dataset])
 
 
 def silver_columns(dataset: str) -> list[str]:
     return list(catalog.FEED_COLUMNS[dataset]) + ["source_file", "ingested_at"]
 
 
-def parse_sql(dataset: str, name: str) -> str:
-    """SQL for the typed value of one feed column (the column itself if untyped)."""
-    kind = catalog.FEED_TYPES[dataset].get(name)
-    return PARSE_SQL[kind].replace("{c}", name) if kind else name
-
-
-def rule_tests(dataset: str, rules: tuple[tuple[str, str], ...] | None = None
-               ) -> list[tuple[str, str]]:
-    """The dataset's ordered (reason, predicate) list, UNCASTABLE_VALUE last."""
-    tests = list(rules or RULES[dataset])
-    uncastable = " OR ".join(f"({n} IS NOT NULL AND _t_{n} IS NULL)"
-                             for n in catalog.FEED_TYPES[dataset])
-    tests.append((UNCASTABLE, uncastable))
-    return tests
-
-
-def tag(raw: DataFrame, dataset: str, rules: tuple[tuple[str, str], ...] | None = None
-        ) -> DataFrame:
+def tag(raw: DataFrame, dataset: str) -> DataFrame:
     """Landed rows plus ``_reason`` (null for clean rows) and the typed value of
     every typed column as ``_t_{name}``."""
-    typed = raw.select(*raw.columns, *[F.expr(parse_sql(dataset, n)).alias(f"_t_{n}")
-                                       for n in catalog.FEED_TYPES[dataset]])
-    tests = rule_tests(dataset, rules)
-    fields = ", ".join(f"'_r{i}', coalesce({pred}, false)" for i, (_, pred) in enumerate(tests))
-    flagged = typed.select(*typed.columns, F.expr(f"inline(array(named_struct({fields})))"))
-    reason = "coalesce(" + ", ".join(f"CASE WHEN _r{i} THEN '{name}' END"
-                                     for i, (name, _) in enumerate(tests)) + ")"
-    return flagged.select(*typed.columns, F.expr(reason).alias(REASON))
+    kinds = catalog.FEED_TYPES[dataset]
+    typed = raw.select(*raw.columns, *[parse_as(n, kind).alias(f"_t_{n}") for n, kind in kinds.items()])
+    tests = rules.tests(dataset, {n: F.col(f"_t_{n}") for n in kinds})
+    # As fields of one generated row, the tests compile to separate methods and run once.
+    flags = F.struct(*[F.coalesce(test, F.lit(False)).alias(reason) for reason, test in tests.items()])
+    flagged = typed.select(*typed.columns, F.inline(F.array(flags)))
+    reason = F.coalesce(*[F.when(F.col(reason), reason) for reason in tests])
+    return flagged.select(*typed.columns, reason.alias(REASON))
 
 
 def conform(tagged: DataFrame, dataset: str) -> DataFrame:
@@ -217,13 +102,15 @@ def silver_table(raw: DataFrame, dataset: str) -> DataFrame:
 QUARANTINE_COLUMNS = ["dataset", "record_key", "source_file", "ingested_at", "reason",
                       "detail", "pan_masked", "rescued_data"]
 
-_REDACT = "regexp_replace({c}, " + f"{_lit(PAN_RUN_PATTERN)}, '{REDACTED}')"
-_MASKED_OR_REDACTED = (f"CASE WHEN coalesce(pan_masked RLIKE {_lit(MASKED_PAN_PATTERN)}, false)"
-                       f" THEN pan_masked ELSE '{REDACTED}' END")
 
 
-def _detail(dataset: str) -> str:
-    return f"concat('dataset={dataset} source_file=', coalesce(source_file, '?'))"
+def _masked_or_redacted() -> Column:
+    masked = F.coalesce(F.col("pan_masked").rlike(MASKED_PAN_PATTERN), F.lit(False))
+    return F.when(masked, F.col("pan_masked")).otherwise(REDACTED)
+
+
+def _detail(dataset: str) -> Column:
+    return F.concat(F.lit(f"dataset={dataset} source_file="), F.coalesce("source_file", F.lit("?")))
 
 
 def quarantine_rows(rejected: DataFrame, dataset: str) -> DataFrame:
@@ -233,15 +120,15 @@ def quarantine_rows(rejected: DataFrame, dataset: str) -> DataFrame:
     otherwise, null included. Runs of 13-19 digits are scrubbed from the rescued
     line, which would otherwise carry a raw card number into quarantine."""
     first = catalog.FEED_COLUMNS[dataset][0]
-    pan = _MASKED_OR_REDACTED if dataset == "payments" else "CAST(NULL AS string)"
+    pan = _masked_or_redacted() if dataset == "payments" else F.lit(None).cast("string")
     return rejected.select(
         F.lit(dataset).alias("dataset"),
-        F.expr(_REDACT.replace("{c}", first)).alias("record_key"),
+        redact_pan_runs(first).alias("record_key"),
         "source_file", "ingested_at",
         F.col(REASON).alias("reason"),
-        F.expr(_detail(dataset)).alias("detail"),
-        F.expr(pan).alias("pan_masked"),
-        F.expr(_REDACT.replace("{c}", "_rescued_data")).alias("rescued_data"),
+        _detail(dataset).alias("detail"),
+        pan.alias("pan_masked"),
+        redact_pan_runs("_rescued_data").alias("rescued_data"),
     )
 
 
@@ -254,13 +141,13 @@ def quarantine_full(rejected: DataFrame, dataset: str) -> DataFrame:
         if n == REASON:
             continue
         if n == "pan_masked":
-            cols.append(F.expr(_MASKED_OR_REDACTED).alias(n))
+            cols.append(_masked_or_redacted().alias(n))
         elif types[n] == "string":
-            cols.append(F.expr(_REDACT.replace("{c}", n)).alias(n))
+            cols.append(redact_pan_runs(n).alias(n))
         else:
             cols.append(F.col(n))
     return rejected.select(*cols, F.col(REASON).alias("_quarantine_reason"),
-                           F.expr(_detail(dataset)).alias("_quarantine_detail"))
+                           _detail(dataset).alias("_quarantine_detail"))
 
 
 def silver_report(parts: SilverParts) -> DataFrame:

@@ -29,11 +29,13 @@ def _keep(rows: DataFrame) -> DataFrame:
     return V.survivors(rows, [KEY], COLUMNS)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, quarantine_path: str,
+def merge_batch(spark: SparkSession, batch: DataFrame, load: int, table_path: str, quarantine_path: str,
                 staging_root: str) -> keyed.Upserted:
-    """Validate one landed batch, quarantine its rejects and upsert its clean rows."""
+    """Validate one landed batch, quarantine its rejects and upsert its clean rows. The rejects
+    of a ``load`` have a folder of their own, so a batch merged again replaces them."""
     parts = V.silver_parts(batch, DATASET)
-    V.quarantine_rows(parts.rejected, DATASET).write.mode("append").parquet(quarantine_path)
+    V.quarantine_rows(parts.rejected, DATASET).write.mode("overwrite").parquet(
+        os.path.join(quarantine_path, f"load={load}"))
     return keyed.upsert(spark, parts.clean, table_path, KEY, COLUMNS, _keep, staging_root)
 
 
@@ -55,9 +57,10 @@ def incremental_merge(spark: SparkSession, feed: DataFrame, work_dir: str,
     quarantine_path = os.path.join(work_dir, "quarantine_payments")
     staging = os.path.join(work_dir, "staging")
     first = feed.filter(F.unix_micros("ingested_at") <= F.lit(cut_micros))
-    merge_batch(spark, first, table_path, quarantine_path, staging)
+    merge_batch(spark, first, cut_micros, table_path, quarantine_path, staging)
     for load in loads:
         if load > cut_micros:
             batch = feed.filter(F.unix_micros("ingested_at") == F.lit(load))
-            merge_batch(spark, batch, table_path, quarantine_path, staging)
-    return keyed.read_keyed(spark, table_path, COLUMNS)
+            merge_batch(spark, batch, load, table_path, quarantine_path, staging)
+    schema = V.silver_parts(feed, DATASET).clean.select(*COLUMNS).schema
+    return keyed.read_keyed(spark, table_path, COLUMNS, schema)

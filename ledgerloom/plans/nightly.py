@@ -67,6 +67,7 @@ def run_nightly(spark: SparkSession, landed: dict[str, DataFrame], warehouse: st
 
     silver: dict[str, DataFrame] = {}
     tagged: dict[str, DataFrame] = {}
+    quarantine: dict[str, DataFrame] = {}
     counts = []
     gate_rows = 0
     for ds, table in catalog.FEED_TABLES.items():
@@ -83,13 +84,11 @@ def run_nightly(spark: SparkSession, landed: dict[str, DataFrame], warehouse: st
         staged = _path(run_dir, "silver", ds)
         kept.write.mode("overwrite").parquet(staged)
         silver[ds] = spark.read.parquet(staged)
-        V.quarantine_full(rejected, ds).write.mode("overwrite").parquet(_path(warehouse, "quarantine", ds))
+        quarantine[ds] = V.quarantine_full(rejected, ds)
         if ds == "ledger_entries":
             gate_path = _path(run_dir, "ledger_gate")
             V.journal_balance_gate(silver[ds]).write.mode("overwrite").parquet(gate_path)
             gate_rows = spark.read.parquet(gate_path).count()
-        if ds != "ledger_entries" or gate_rows == 0:
-            silver[ds].write.mode("overwrite").parquet(_path(warehouse, "silver", ds))
         counts.append(tagged[ds].agg(
             F.lit(ds).alias("dataset"),
             F.count(F.lit(1)).alias("bronze_rows"),
@@ -99,6 +98,10 @@ def run_nightly(spark: SparkSession, landed: dict[str, DataFrame], warehouse: st
 
     failed = gate_rows > 0
     if not failed:
+        # Only a run whose journals balance changes the warehouse.
+        for layer, tables in (("silver", silver), ("quarantine", quarantine)):
+            for ds, df in tables.items():
+                df.write.mode("overwrite").parquet(_path(warehouse, layer, ds))
         for name, df in build_marts(silver, tagged).items():
             df.write.mode("overwrite").parquet(_path(warehouse, "gold", name))
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import SUM_TYPE
+from ledgerloom.sources.keyed import table_exists
 
 DECISION_COLUMNS = ["batch_id", "positions", "participants", "net_total", "conserved",
                     "prior_status", "action", "status_after"]
@@ -49,7 +50,10 @@ def settlement_decisions(positions: DataFrame, reported: DataFrame,
                     .when(F.col("_failed") > 0, "FAILED")
                     .when(F.col("_open") == 0, "EXECUTED")
                     .otherwise("PENDING"))
-    out = per_batch.join(counts, "batch_id").join(prior, "batch_id", "left")
+    # Positions without a batch form one group, which must show up in the report as well.
+    counts, prior = (d.withColumnRenamed("batch_id", name) for d, name in ((counts, "_counted"), (prior, "_prior")))
+    out = (per_batch.join(counts, F.col("batch_id").eqNullSafe(F.col("_counted")))
+           .join(prior, F.col("batch_id") == F.col("_prior"), "left"))
     if executed_log is not None:
         done = executed_log.select(F.col("batch_id").alias("_done")).distinct()
         out = out.join(done, out["batch_id"] == done["_done"], "left")
@@ -57,7 +61,7 @@ def settlement_decisions(positions: DataFrame, reported: DataFrame,
     else:
         in_log = F.lit(False)
     action = (F.when(in_log | (prior_status == "EXECUTED"), "SKIP_EXECUTED")
-              .when(~F.coalesce(F.col("conserved"), F.lit(False)), "HOLD_UNBALANCED")
+              .when(F.col("batch_id").isNull() | ~F.coalesce(F.col("conserved"), F.lit(False)), "HOLD_UNBALANCED")
               .when(prior_status == "FAILED", "RETRY")
               .otherwise("EXECUTE"))
     after = F.when(action == "HOLD_UNBALANCED", "HELD").otherwise("EXECUTED")
@@ -73,10 +77,7 @@ def run_settlement(spark: SparkSession, positions: DataFrame, reported: DataFram
     ``work_dir``. The decisions are written before the log, so a rerun after a stop
     sees the same log and never executes a batch twice."""
     log_path = os.path.join(work_dir, "executed_batches")
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
-        log = None
+    log = spark.read.parquet(log_path) if table_exists(spark, log_path) else None
     decisions_path = os.path.join(work_dir, "decisions", run_at.strftime("%Y%m%dT%H%M%S%f"))
     settlement_decisions(positions, reported, log).write.mode("overwrite").parquet(decisions_path)
     decided = spark.read.parquet(decisions_path)

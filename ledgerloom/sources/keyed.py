@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerloom.functions.calendar import local_date
 from ledgerloom.functions.ids import uuid_v7_time
@@ -62,10 +63,11 @@ def upsert(spark: SparkSession, incoming: DataFrame, table_path: str, key: str,
     stage = os.path.join(staging_root, uuid.uuid4().hex)
     incoming_path = os.path.join(stage, "incoming")
     incoming.select(*columns).write.parquet(incoming_path)
-    new = spark.read.parquet(incoming_path)
+    new = spark.read.schema(incoming.select(*columns).schema).parquet(incoming_path)
+    stored = StructType([*new.schema, StructField(PART, DateType())])  # a table without rows has no files to tell
     keys = new.select(F.col(key).alias("_k"), id_day(F.col(key)).alias("_p")).distinct()
     if table_exists(spark, table_path):
-        current = spark.read.parquet(table_path)
+        current = spark.read.schema(stored).parquet(table_path)
         days = keys.select(F.col("_p").alias(PART)).distinct()
         affected = current.join(days, current[PART].eqNullSafe(days[PART]), "left_semi")
         before = affected.join(keys, affected[key] == keys["_k"], "left_semi").select(*columns)
@@ -75,15 +77,18 @@ def upsert(spark: SparkSession, incoming: DataFrame, table_path: str, key: str,
         untouched = new.limit(0)
     before_path = os.path.join(stage, "before")
     before.write.parquet(before_path)
-    before = spark.read.parquet(before_path)
+    before = spark.read.schema(new.schema).parquet(before_path)
     after_path = os.path.join(stage, "after")
     resolve(before.unionByName(new)).select(*columns).write.parquet(after_path)
-    after = spark.read.parquet(after_path)
+    after = spark.read.schema(new.schema).parquet(after_path)
     staged = os.path.join(stage, "partitions")
     write_partitions(untouched.unionByName(after), staged, key, columns)
-    write_partitions(spark.read.parquet(staged), table_path, key, columns)
+    write_partitions(spark.read.schema(stored).parquet(staged), table_path, key, columns)
     return Upserted(before=before, after=after)
 
 
-def read_keyed(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table_path).select(*columns)
+def read_keyed(spark: SparkSession, table_path: str, columns: list[str],
+               schema: StructType | None = None) -> DataFrame:
+    """The table's rows; with ``schema``, also of a table that has had none so far."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path).select(*columns)

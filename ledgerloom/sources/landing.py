@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import catalog
+from ledgerloom.sources.keyed import table_exists
 
 FILE_NAME_PATTERN = (r"^(payments|ledger_entries|clearing|settlement)_([0-9]{4}-[0-9]{2}-[0-9]{2})"
                      r"_(B([0-9]{8})[0-9]{3})_v([0-9]+)\.csv\z")
@@ -171,10 +172,7 @@ def load_log_path(raw_root: str) -> str:
 
 def read_load_log(spark: SparkSession, raw_root: str) -> DataFrame | None:
     path = load_log_path(raw_root)
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
 def bronze_ingest(spark: SparkSession, landed: dict[str, DataFrame], raw_root: str,

@@ -17,12 +17,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files of table ``name`` in ``data_dir``
-    (``{name}.parquet`` files, or files below a ``{name}`` folder)."""
-    schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
-    reader: DataStreamReader = spark.readStream.schema(schema)
+    """A streaming read of table ``name`` in ``data_dir``, which is one Parquet file or a folder of them."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    reader: DataStreamReader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    table, fs = _fs(spark, path)
+    if fs.getFileStatus(table).isDirectory():
+        return reader.parquet(path)
+    # A stream reads folders only, so a single file is picked from the one it lies in.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 

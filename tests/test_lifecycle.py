@@ -70,6 +70,13 @@ def test_refunds_are_a_fold_not_a_running_sum(spark):
     assert s["p"].status == "REFUNDED" and s["p"].refunded_amount == Decimal("5000")
 
 
+def test_refunds_must_state_amount_and_currency(spark):
+    rows = settled("p") + [cmd("p-5", "p", at(10), "REFUND", None, "JPY"), cmd("p-6", "p", at(11), "REFUND", "10", None)]
+    v, s, _ = replay(spark, rows)
+    assert [v[c].verdict for c in ("p-5", "p-6")] == ["REFUSED", "REFUSED"]
+    assert s["p"].refunded_amount == 0
+
+
 def test_refund_race_at_same_instant(spark):
     rows = settled("p") + [cmd("p-9", "p", at(10), "REFUND", "3000", "JPY"),
                            cmd("p-8", "p", at(10), "REFUND", "3000", "JPY")]

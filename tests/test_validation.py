@@ -206,3 +206,10 @@ def test_survivors_ignore_input_order_and_partitioning(spark, sf001):
                               "payments")
     assert base.count() == shuffled.count()
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+def test_amounts_are_compared_with_all_their_decimals(spark):
+    record = dict(clearing_record_id="c1", gross_amount="10.00001", interchange_fee="1", scheme_fee="1", acquirer_margin="1",
+                  net_to_merchant="7.00001", currency="USD", transaction_type="PURCHASE", ingested_at=T0)
+    off = {**record, "net_to_merchant": "7.00002"}
+    assert reasons(spark, "clearing", [record, off]) == [None, "FEE_RECONCILIATION_FAILED"]
