@@ -40,11 +40,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                      .where(F.size("words") > 0).distinct().withColumn("passage", F.xxhash64("item_id", "words")),
                      "passages")
     index = positional_index(docs, passages.select(F.explode("words").alias("term")))
-    places = aligned_places(index, rarest_terms(passages, index, window))
+    # Stored first, these small tables have known sizes, and Spark need not move the index or the texts to join them.
+    places = stage(aligned_places(index, stage(rarest_terms(passages, index, window), "rarest")), "places")
 
     candidates = (places.join(passages, "passage").groupBy("doc_id", "version")
                   .agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("candidates")))
     same_row = ["doc_id", "version"]
+    docs = _join_rows(docs, places.select("doc_id", "version").distinct(), "left_semi")
     found = (_join_rows(docs, candidates, "inner").dropDuplicates(same_row)
              .select(*same_row, bind(words(F.col("text")), lambda w: _verified(w, window)).alias("found"))
              .where(F.size("found") > 0)
