@@ -11,9 +11,10 @@ from ledgerloom.llm.license_scan import license_notices
 from ledgerloom.llm.line_dedup import without_common_lines
 from ledgerloom.llm.mixing import mixture
 from ledgerloom.llm.near_dedup import near_duplicate_groups
+from ledgerloom.llm.staging import stage
 from ledgerloom.llm.token_archive import read_token_archive, write_token_archive
 from ledgerloom.llm.token_counts import token_counts
-from ledgerloom.llm.toxicity import ToxicityModel, learn_toxicity, toxicity
+from ledgerloom.llm.toxicity import ToxicityModel, choose_examples, learn_toxicity, toxicity
 from ledgerloom.session import new_work_dir
 
 #: Tokens that fit into one training context.
@@ -98,9 +99,10 @@ def held_out(doc_id):
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Learned from the labelled documents that are not held out."""
     labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    examples = (table(spark, data_dir, "documents").select("doc_id", "text")
-                .join(labels.select("doc_id", "toxic"), "doc_id"))
-    return learn_toxicity(examples.select(F.col("doc_id").alias("id"), "text", "toxic"))
+    # The chosen labels are few, so Spark can bring them to the texts instead of moving those.
+    chosen = stage(choose_examples(labels.select(F.col("doc_id").alias("id"), "toxic")), "labels")
+    texts = table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return learn_toxicity(texts.join(chosen, "id"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

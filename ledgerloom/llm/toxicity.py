@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerloom.llm.lexicon import Lexicon
+from ledgerloom.llm.staging import stage
 
 #: Labelled examples of each class that a model is learned from, about. More add little to a lexicon.
 EXAMPLES = 6000
@@ -77,15 +78,20 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
             math.log1p(100 * exact / len(words))]
 
 
-def learn_toxicity(examples: DataFrame, most_examples: int = EXAMPLES) -> ToxicityModel:
-    """Learn from ``examples(id, text, toxic)``. About ``most_examples`` of each class are used, chosen
-    by their ids' hashes. Without examples of both classes the model finds nothing."""
-    examples = examples.select("id", "text", "toxic").where("text is not null and toxic in (0, 1)")
-    n = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}  # two rows
-    if len(n) < 2:
+def choose_examples(labels: DataFrame, most_examples: int = EXAMPLES) -> DataFrame:
+    """About ``most_examples`` rows of each class of ``labels(id, toxic)``, by their ids' hashes."""
+    labels = labels.where("toxic in (0, 1)")
+    n = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}  # two rows
+    share = F.when(F.col("toxic") == 1, most_examples / n.get(1, 1)).otherwise(most_examples / n.get(0, 1))
+    return labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
+
+
+def learn_toxicity(examples: DataFrame) -> ToxicityModel:
+    """Learn from ``examples(id, text, toxic)``, all of them; ``choose_examples`` bounds their number.
+    Without examples of both classes the model finds nothing."""
+    chosen = stage(examples.select("id", "text", "toxic").where("text is not null and toxic in (0, 1)"), "examples")
+    if chosen.select("toxic").distinct().count() < 2:
         return ToxicityModel([], [-20.0] + [0.0] * 5)
-    share = F.when(F.col("toxic") == 1, most_examples / n[1]).otherwise(most_examples / n[0])
-    chosen = examples.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
     terms = learn_terms(chosen)
     return ToxicityModel(terms, _learn_weights(chosen, terms))
 
