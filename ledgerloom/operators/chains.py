@@ -38,17 +38,18 @@ def successor(points: DataFrame, queries: DataFrame, keys: list[str],
                        F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_pid"),
                        F.col("q_id").alias("_qid"))
     both = p.unionByName(q).withColumn("_b", _bucket(F.col("t"), width))
-    # A query sorts after a point at the same (t, id), so "following" excludes it.
-    order = [F.col("t"), F.col("id"), F.col("_kind")]
-    w = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    found = both.withColumn("_in", F.first("_pid", ignorenulls=True).over(w))
+    # Latest first: what follows a query is then a frame from the start of the bucket, which
+    # Spark extends row by row. A point at a query's own (t, id) comes after it here, outside the frame.
+    order = [F.desc("t"), F.desc("id"), F.desc("_kind")]
+    w = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = both.withColumn("_in", F.last("_pid", ignorenulls=True).over(w))
     answers = found.filter(F.col("_kind") == 1)
     # Lookups that leave their bucket take the first point of the next bucket that has
     # any; bucket summaries are one row per (key, bucket), far fewer than events.
     firsts = (both.groupBy(*keys, "_b")
               .agg(F.min(F.when(F.col("_kind") == 0, F.struct("t", "id"))).alias("_first")))
-    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-    later = firsts.select(*keys, "_b", F.first("_first", ignorenulls=True).over(wb).alias("_later"))
+    wb = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    later = firsts.select(*keys, "_b", F.last("_first", ignorenulls=True).over(wb).alias("_later"))
     cond = None
     for k in keys + ["_b"]:
         t = answers[k].eqNullSafe(later[k])

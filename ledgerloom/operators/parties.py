@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.frames import one_per_key
+from ledgerloom.operators.marts import null_safe_join
 from ledgerloom import catalog
 from ledgerloom.functions.cards import PAN_PATTERN, card_token, last_valid_day, mask_pan
 
@@ -159,120 +160,38 @@ _CARD_MOVES = {
     "CANCEL": (("ACTIVE", "BLOCKED", "EXPIRED"), "CANCELLED"),
 }
 
-_CARD_OUT = ("array<struct<request_id:string,command:string,status_before:string,"
-             "status_after:string,verdict:string>>")
-
-
-def _card_fold(grouped: DataFrame, start: Column) -> DataFrame:
-    """Replay each group's sorted ``reqs`` from ``start``; one row per request."""
-    def step(acc: Column, x: Column) -> Column:
-        st = acc["status"]
-        cmd = x["command"]
-        ok = None
-        target = None
-        for name, (sources, to) in _CARD_MOVES.items():
-            legal = (cmd == name) & st.isin(*sources)
-            ok = legal if ok is None else ok | legal
-            target = F.when(cmd == name, F.lit(to)) if target is None else target.when(cmd == name, F.lit(to))
-        ok = F.coalesce(ok, F.lit(False))
-        after = F.when(ok, target).otherwise(st)
-        row = F.struct(x["request_id"].alias("request_id"), cmd.alias("command"),
-                       st.alias("status_before"), after.alias("status_after"),
-                       F.when(ok, "ACCEPTED").otherwise("REFUSED").alias("verdict"))
-        return F.struct(after.alias("status"), F.concat(acc["out"], F.array(row)).alias("out"))
-
-    init = F.struct(start.alias("status"), F.array().cast(_CARD_OUT).alias("out"))
-    return (grouped.select("card_id", F.aggregate("reqs", init, step).alias("s"))
-            .select("card_id", F.explode("s.out").alias("r"))
-            .select("r.request_id", "card_id", "r.command", "r.status_before", "r.status_after",
-                    "r.verdict"))
-
-
-# Card states as indices for composing transitions; the last stands for an unknown card.
-_STATES = ("ACTIVE", "BLOCKED", "EXPIRED", "CANCELLED")
 _DAY_MICROS = 86_400_000_000
-CARD_FOLD_LIMIT = 10_000
-
-
-def _transition(cmd: Column) -> Column:
-    """The request's effect on every state, as an array indexed by state."""
-    out = []
-    for i, state in enumerate(_STATES + (None,)):
-        to = F.lit(i)
-        for name, (sources, target) in _CARD_MOVES.items():
-            if state in sources:
-                to = F.when(cmd == name, F.lit(_STATES.index(target))).otherwise(to)
-        out.append(to)
-    return F.array(*out)
-
-
-def _compose(first: Column, then: Column) -> Column:
-    """``then`` after ``first``, both arrays indexed by state."""
-    return F.transform(first, lambda s: F.element_at(then, s + 1))
-
-
-def _busy_card_lifecycle(reqs: DataFrame, start: DataFrame) -> DataFrame:
-    """Replay busy cards one (card, day) bucket at a time.
-
-    The card machine is finite, so each request is a function on states and their
-    composition is associative: each bucket's requests are composed in order, the
-    compositions are chained per card over its buckets, and each bucket is then
-    replayed from the state its predecessors leave."""
-    unknown = len(_STATES)
-    b = F.floor(F.unix_micros("ts") / F.lit(_DAY_MICROS)).cast("long")
-    rows = reqs.withColumn("_b", b).withColumn("_f", _transition(F.col("command")))
-    identity = F.array(*[F.lit(i) for i in range(unknown + 1)])
-    per_bucket = (rows.groupBy("card_id", "_b")
-                  .agg(F.array_sort(F.collect_list(F.struct("ts", "request_id", "_f"))).alias("_fs"))
-                  .select("card_id", "_b", F.aggregate("_fs", identity,
-                                                       lambda acc, x: _compose(acc, x["_f"])).alias("_f")))
-    chained = (per_bucket.groupBy("card_id")
-               .agg(F.array_sort(F.collect_list(F.struct("_b", "_f"))).alias("_bs")))
-    chained = chained.join(start, chained["card_id"] == start["_cid"], "left")
-    # A status outside the machine (or no card at all) is the last, absorbing slot:
-    # no move leaves or enters it.
-    position = F.coalesce(F.array_position(F.array(*[F.lit(x) for x in _STATES]), F.col("_start")),
-                          F.lit(0)).cast("int")
-    start_ix = F.when(position > 0, position - 1).otherwise(F.lit(unknown))
-    # Fold over a card's buckets (one row per day it has requests), recording the
-    # state each bucket starts from.
-    carried = chained.select("card_id", "_start", F.aggregate(
-        "_bs", F.struct(start_ix.alias("s"), F.array().cast("array<struct<_b:bigint,s:int>>").alias("out")),
-        lambda acc, x: F.struct(F.element_at(x["_f"], acc["s"] + 1).alias("s"),
-                                F.concat(acc["out"], F.array(F.struct(x["_b"].alias("_b"),
-                                                                      acc["s"].alias("s")))).alias("out")))
-        ["out"].alias("_starts"))
-    starts = carried.select("card_id", "_start", F.inline("_starts"))
-    names = F.array(*[F.lit(x) for x in _STATES], F.col("_start"))
-    grouped = (rows.groupBy("card_id", "_b")
-               .agg(F.array_sort(F.collect_list(F.struct("ts", "request_id", "command"))).alias("reqs"))
-               .join(starts, ["card_id", "_b"]))
-    return _card_fold(grouped, F.element_at(names, F.col("s") + 1))
-
-
-def card_lifecycle(cards: DataFrame, card_requests: DataFrame,
-                   fold_limit: int = CARD_FOLD_LIMIT) -> DataFrame:
+
+
+def card_lifecycle(cards: DataFrame, card_requests: DataFrame) -> DataFrame:
     """Replay BLOCK, UNBLOCK and CANCEL per card in (ts, request_id) order; illegal
     moves and unknown cards are REFUSED and change nothing; CANCELLED is final.
 
-    Cards with at most ``fold_limit`` requests are replayed whole; busier cards are
-    replayed a day at a time from composed transitions, so no card's whole history
-    is collected. Both give the same verdicts."""
-    reqs = card_requests.filter(F.col("command").isin(*_CARD_MOVES))
-    start = one_per_key(cards.select(F.col("card_id").alias("_cid"), F.col("status").alias("_start")),
-                        ["_cid"])
-    counts = reqs.groupBy("card_id").agg(F.count(F.lit(1)).alias("_n"))
-    busy = counts.filter(F.col("_n") > fold_limit).select("card_id")
-    if busy.isEmpty():
-        quiet, loud = reqs, None
-    else:
-        quiet = reqs.join(busy, reqs["card_id"].eqNullSafe(busy["card_id"]), "left_anti")
-        loud = reqs.join(busy, reqs["card_id"].eqNullSafe(busy["card_id"]), "left_semi")
-    grouped = (quiet.groupBy("card_id")
-               .agg(F.array_sort(F.collect_list(F.struct("ts", "request_id", "command")))
-                    .alias("reqs")))
-    grouped = grouped.join(start, grouped["card_id"] == start["_cid"], "left")
-    out = _card_fold(grouped, F.col("_start"))
-    if loud is not None:
-        out = out.unionByName(_busy_card_lifecycle(loud, start))
-    return out
+    Two facts about the requests before one give the card's status: whether any was a
+    CANCEL, and which of BLOCK and UNBLOCK came last. Both are running maxima, taken
+    within each day of a card and carried over from its earlier days, so a busy card is
+    spread over its days."""
+    command = F.col("command")
+    facts = {"_cancelled": command == "CANCEL",
+             "_last": F.when(command != "CANCEL", F.struct("ts", "request_id", "command"))}
+    reqs = (card_requests.filter(command.isin(*_CARD_MOVES)).select("request_id", "card_id", "command", "ts")
+            .withColumn("_day", F.floor(F.unix_micros("ts") / F.lit(_DAY_MICROS))))
+    before = Window.partitionBy("card_id", "_day").orderBy("ts", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    days_before = Window.partitionBy("card_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = reqs.groupBy("card_id", "_day").agg(*[F.max(c).alias(n) for n, c in facts.items()])
+    carried = days.select("card_id", "_day", *[F.max(n).over(days_before).alias(f"_earlier{n}") for n in facts])
+    rows = null_safe_join(reqs.select("*", *[F.max(c).over(before).alias(n) for n, c in facts.items()]),
+                          carried, ["card_id", "_day"])
+    start = one_per_key(cards.select(F.col("card_id").alias("_cid"), F.col("status").alias("_start")), ["_cid"])
+    cancelled = F.coalesce("_cancelled", F.lit(False)) | F.coalesce("_earlier_cancelled", F.lit(False))
+    last = F.coalesce("_last.command", "_earlier_last.command")
+    status = (F.when(cancelled & F.col("_start").isin(*_CARD_MOVES["CANCEL"][0]), "CANCELLED")
+              .when(F.col("_start").isin("ACTIVE", "BLOCKED") & (last == "BLOCK"), "BLOCKED")
+              .when(F.col("_start").isin("ACTIVE", "BLOCKED") & (last == "UNBLOCK"), "ACTIVE")
+              .otherwise(F.col("_start")))
+    rows = rows.join(start, F.col("card_id") == F.col("_cid"), "left").withColumn("status_before", status)
+    target = F.coalesce(*[F.when((command == name) & F.col("status_before").isin(*sources), to)
+                          for name, (sources, to) in _CARD_MOVES.items()])
+    return rows.select("request_id", "card_id", "command", "status_before",
+                       F.coalesce(target, "status_before").alias("status_after"),
+                       F.when(target.isNotNull(), "ACCEPTED").otherwise("REFUSED").alias("verdict"))

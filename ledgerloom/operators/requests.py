@@ -1,7 +1,8 @@
 """API request rules: idempotency keys and authorization risk scoring.
 
-Idempotency is order-dependent (a request only holds a key if it executed), so
-each (key, endpoint) history is folded in (ts, request_id) order in the JVM. Risk
+Idempotency is order-dependent (a request only holds a key if it executed). The holders
+of a key form a chain (``ledgerloom.operators.chains``), which is followed without
+collecting any key's history, however many requests the key has. Risk
 rules are sliding-window counts and sums over each card's authorizations, which
 Spark evaluates with range frames over the card's time-ordered requests.
 """
@@ -32,57 +33,11 @@ def body_fingerprint(body: Column) -> Column:
     return F.sha2(canonical, 256)
 
 
-_OUT = "array<struct<request_id:string,outcome:string>>"
-_HOLDER = "struct<ts:timestamp,fp:string,finished_at:timestamp,succeeded:boolean>"
-
-
-def _idempotency_fold(valid: DataFrame, retention_hours: int) -> DataFrame:
-    """Outcomes of keys with few requests: each key's history folded in one task."""
-    grouped = valid.groupBy("idem_key", "endpoint").agg(F.array_sort(F.collect_list(
-        F.struct("ts", "request_id", "fp", "finished_at", "succeeded"))).alias("reqs"))
-
-    def step(acc: Column, x: Column) -> Column:
-        h = acc["holder"]
-        expired_after = h["ts"] + F.expr(f"INTERVAL {retention_hours} HOURS")
-        free = (h.isNull()
-                | ((h["succeeded"] == F.lit(False)) & (h["finished_at"] <= x["ts"]))
-                | (expired_after <= x["ts"]))
-        free = F.coalesce(free, F.lit(False))
-        outcome = (F.when(free, "EXECUTED")
-                   .when(h["fp"] != x["fp"], "KEY_REUSED")
-                   .when(h["finished_at"].isNull() | (h["finished_at"] > x["ts"]), "IN_PROGRESS")
-                   .otherwise("REPLAYED"))
-        new_holder = F.when(free, F.struct(x["ts"].alias("ts"), x["fp"].alias("fp"),
-                                           x["finished_at"].alias("finished_at"),
-                                           x["succeeded"].alias("succeeded"))).otherwise(h)
-        row = F.struct(x["request_id"].alias("request_id"), outcome.alias("outcome"))
-        return F.struct(new_holder.alias("holder"), F.concat(acc["out"], F.array(row)).alias("out"))
-
-    init = F.struct(F.lit(None).cast(_HOLDER).alias("holder"), F.array().cast(_OUT).alias("out"))
-    return (grouped.select("idem_key", "endpoint",
-                           F.explode(F.aggregate("reqs", init, step)["out"]).alias("r"))
-            .select("r.request_id", "idem_key", "endpoint", "r.outcome"))
-
-
-# Keys with more requests than this are resolved without collecting their history.
-FOLD_LIMIT = 10_000
 KEYS = ["idem_key", "endpoint"]
 
 
-def _split_hot(valid: DataFrame, fold_limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """(rows of keys with at most ``fold_limit`` rows, rows of busier keys or None).
-
-    The per-key count is a partial aggregation; when no key is busy (one small
-    action finds out) the input is returned as it is."""
-    counts = valid.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > fold_limit).select(*KEYS)
-    if hot.isEmpty():
-        return valid, None
-    return (valid.join(hot, KEYS, "left_anti"), valid.join(hot, KEYS, "left_semi"))
-
-
 def _idempotency_chains(valid: DataFrame, retention_hours: int) -> DataFrame:
-    """Outcomes of keys with many requests, found as the chain of key holders.
+    """Outcomes of valid requests, found from the chain of each key's holders.
 
     A holder frees its key at min(ts + retention, finished_at when it failed); the
     next holder is the first later request at or after that time."""
@@ -119,49 +74,21 @@ def _idempotency_chains(valid: DataFrame, retention_hours: int) -> DataFrame:
     return executed.unionByName(judged.select("request_id", *KEYS, outcome.alias("outcome")))
 
 
-def idempotent_requests(requests: DataFrame, retention_hours: int = RETENTION_HOURS,
-                        fold_limit: int = FOLD_LIMIT) -> DataFrame:
+def idempotent_requests(requests: DataFrame, retention_hours: int = RETENTION_HOURS) -> DataFrame:
     """EXECUTED, REPLAYED, KEY_REUSED, IN_PROGRESS or INVALID per request.
 
     A request executes and holds the key when there is no holder, the holder failed
     and finished by this request's time, or the holder is at least the retention
     period older. Otherwise a different body reuses the key, and the same body is in
-    progress until the holder finishes, then replayed.
-
-    Keys with at most ``fold_limit`` requests are folded in order per key; busier
-    keys are resolved as a chain of holders (``ledgerloom.operators.chains``), so no
-    key's history is collected whatever its size. Both give the same outcomes."""
+    progress until the holder finishes, then replayed."""
     bad = invalid_key(F.col("idem_key"))
-    invalid = requests.filter(bad).select("request_id", "idem_key", "endpoint",
-                                          F.lit("INVALID").alias("outcome"))
+    invalid = requests.filter(bad).select("request_id", *KEYS, F.lit("INVALID").alias("outcome"))
     valid = requests.filter(~bad).withColumn("fp", body_fingerprint(F.col("body")))
-    small, hot = _split_hot(valid, fold_limit)
-    out = _idempotency_fold(small, retention_hours).unionByName(invalid)
-    if hot is not None:
-        out = out.unionByName(_idempotency_chains(hot, retention_hours))
-    return out
-
-
-def _dedup_fold(ok: DataFrame, retention_hours: int) -> DataFrame:
-    grouped = ok.groupBy("idem_key", "endpoint").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "request_id"))).alias("reqs"))
-    out_t = "array<struct<ts:timestamp,request_id:string>>"
-
-    def step(acc: Column, x: Column) -> Column:
-        last = acc["last"]
-        passes = last.isNull() | (last <= x["ts"] - F.expr(f"INTERVAL {retention_hours} HOURS"))
-        return F.struct(F.when(passes, x["ts"]).otherwise(last).alias("last"),
-                        F.when(passes, F.concat(acc["out"], F.array(x))).otherwise(acc["out"])
-                        .alias("out"))
-
-    init = F.struct(F.lit(None).cast("timestamp").alias("last"), F.array().cast(out_t).alias("out"))
-    return (grouped.select("idem_key", "endpoint",
-                           F.explode(F.aggregate("reqs", init, step)["out"]).alias("r"))
-            .select("r.request_id", "idem_key", "endpoint", "r.ts"))
+    return _idempotency_chains(valid, retention_hours).unionByName(invalid)
 
 
 def _dedup_chains(ok: DataFrame, retention_hours: int) -> DataFrame:
-    """Passed requests of busy keys: the chain in which each passed request is
+    """Passed requests: the chain in which each passed request is
     followed by the first request at least the retention period later."""
     t = F.unix_micros("ts")
     base = ok.select(*KEYS, "request_id", "ts", t.alias("t"))
@@ -177,18 +104,11 @@ def _dedup_chains(ok: DataFrame, retention_hours: int) -> DataFrame:
         .select("request_id", *KEYS, "ts")
 
 
-def request_dedup(requests: DataFrame, retention_hours: int = RETENTION_HOURS,
-                  fold_limit: int = FOLD_LIMIT) -> DataFrame:
+def request_dedup(requests: DataFrame, retention_hours: int = RETENTION_HOURS) -> DataFrame:
     """Requests that pass: no earlier passed request of the same (key, endpoint) in
     the retention period before them (ts, then request_id order). Batch form of the
-    streaming de-duplication. Busy keys are resolved as chains, as in
-    ``idempotent_requests``."""
-    ok = requests.filter(~invalid_key(F.col("idem_key")))
-    small, hot = _split_hot(ok, fold_limit)
-    out = _dedup_fold(small, retention_hours)
-    if hot is not None:
-        out = out.unionByName(_dedup_chains(hot, retention_hours))
-    return out
+    streaming de-duplication."""
+    return _dedup_chains(requests.filter(~invalid_key(F.col("idem_key"))), retention_hours)
 
 
 RISK_RULES = ("AMOUNT_CEILING", "CARD_UNUSABLE", "DAILY_LIMIT", "VELOCITY")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ledgerloom import catalog
 from ledgerloom.functions.calendar import before_cutoff, business_date, day_bounds
 from ledgerloom.functions.text import SUM_TYPE
-from ledgerloom.operators import audits, lifecycle, marts, parties, requests, settlement
+from ledgerloom.operators import audits, crosschecks, lifecycle, marts, parties, requests, settlement
 from ledgerloom.operators import validation as V
-from ledgerloom.sources import landing
+from ledgerloom.sources import landing, landing_text
 from ledgerloom.sources.export import payment_lines
 from ledgerloom.sources.tables import read_table
 
@@ -421,6 +421,26 @@ def payment_trace(spark: SparkSession, data_dir: str) -> DataFrame:
                                 i.feed("ledger_entries"), i.feed("clearing"))
 
 
+def correlation_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return crosschecks.correlation_trace(i.feed("payments"), i.feed("ledger_entries"), i.feed("clearing"),
+                                         i.table("audit_events"))
+
+
+def audit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return crosschecks.audit_coverage(i.silver("ledger_entries"), i.table("audit_events"))
+
+
+def payment_money_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return crosschecks.payment_money_match(i.silver("payments"), i.silver("ledger_entries"), i.silver("clearing"))
+
+
+def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crosschecks.trial_balance(Inputs(spark, data_dir).silver("ledger_entries"))
+
+
 # --- files --------------------------------------------------------------------------
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -444,6 +464,28 @@ def contract_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_lines(Inputs(spark, data_dir).silver("payments"))
 
 
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header of every landed file against its dataset's columns."""
+    return landing_text.header_drift(Inputs(spark, data_dir).table("landing_files"))
+
+
+def landing_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the readable landed files as text fields."""
+    return landing_text.landing_file_records(Inputs(spark, data_dir).table("landing_files")).drop("landed_at")
+
+
+def landing_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly job over a folder of landed files, into a fresh warehouse; returns the
+    reconciliation mart. Raises, naming journals, when the ledger does not balance."""
+    from ledgerloom.plans.nightly import run_nightly
+    from ledgerloom.session import new_work_dir
+
+    warehouse = new_work_dir(spark, "landing-folder")
+    feeds = landing_text.landed_feeds(Inputs(spark, data_dir).table("landing_files"))
+    run_nightly(spark, feeds, warehouse, None, raise_on_failure=True)
+    return spark.read.parquet(f"{warehouse}/gold/reconciliation")
+
+
 # --- reporting ----------------------------------------------------------------------
 
 def operations_dashboard_daily(spark: SparkSession, data_dir: str) -> DataFrame:

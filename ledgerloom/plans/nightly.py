@@ -52,7 +52,7 @@ def build_marts(silver: dict[str, DataFrame], tagged: dict[str, DataFrame]) -> d
 
 
 def run_nightly(spark: SparkSession, landed: dict[str, DataFrame], warehouse: str,
-                ingested_at: datetime, raise_on_failure: bool = False) -> DataFrame:
+                ingested_at: datetime | None, raise_on_failure: bool = False) -> DataFrame:
     """Run the nightly job over ``landed`` files (feed table -> rows) and return the
     per-feed report. Validated tables are rebuilt from the whole raw store, so on a
     first run ``bronze_rows`` = silver + quarantine + duplicates removed. When the ledger gate fires the marts are not rebuilt and every

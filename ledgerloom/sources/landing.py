@@ -176,7 +176,7 @@ def read_load_log(spark: SparkSession, raw_root: str) -> DataFrame | None:
 
 
 def bronze_ingest(spark: SparkSession, landed: dict[str, DataFrame], raw_root: str,
-                  ingested_at: datetime, work_dir: str,
+                  ingested_at: datetime | None, work_dir: str,
                   loaded_names: DataFrame | None = None) -> DataFrame:
     """Load landed files into the raw store exactly once and report every file.
 
@@ -184,7 +184,8 @@ def bronze_ingest(spark: SparkSession, landed: dict[str, DataFrame], raw_root: s
     ``_rescued_data`` and ``source_file``). The report is computed and written to
     ``work_dir`` before any raw row is, so every file is checked before any is
     loaded and the report does not change once the store grows. Files already in
-    the load log (or in ``loaded_names``) are skipped."""
+    the load log (or in ``loaded_names``) are skipped. Without ``ingested_at`` rows keep
+    the time that they carry themselves."""
     log = read_load_log(spark, raw_root)
     seen = loaded_names
     if log is not None:
@@ -194,7 +195,7 @@ def bronze_ingest(spark: SparkSession, landed: dict[str, DataFrame], raw_root: s
     ingest_report(landed, seen).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     loaded = report.filter(F.col("status") == "LOADED").select(F.col("source_file").alias("_f"))
-    stamp = F.lit(ingested_at).cast("timestamp")
+    stamp = F.lit(ingested_at).cast("timestamp") if ingested_at else F.col("ingested_at")
     for table, df in landed.items():
         dataset = DATASET_BY_TABLE[table]
         cols = list(catalog.FEED_COLUMNS[dataset]) + ["_rescued_data"]
@@ -205,7 +206,8 @@ def bronze_ingest(spark: SparkSession, landed: dict[str, DataFrame], raw_root: s
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(raw_table_path(raw_root, table)))
     (report.filter(F.col("status") == "LOADED")
-     .select("dataset", "source_file", "batch_id", "rows", stamp.alias("ingested_at"))
+     .select("dataset", "source_file", "batch_id", "rows",
+             (stamp if ingested_at else F.current_timestamp()).alias("ingested_at"))
      .write.mode("append").parquet(load_log_path(raw_root)))
     return report
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 from datetime import datetime, timezone
 
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom import catalog
 from ledgerloom.operators import validation as V
-from ledgerloom.sources import export, landing
+from ledgerloom.plans.nightly import run_nightly
+from ledgerloom.sources import export, landing, landing_text
 from ledgerloom.sources.tables import read_table
 
 RUN1 = datetime(2026, 9, 15, 3, 0, tzinfo=timezone.utc)
@@ -96,3 +99,44 @@ def test_schema_drift(spark):
         ("other_2026-09-17_B20260917001_v1.csv", "a,b")], "source_file string, header string")
     got = [r.classification for r in landing.schema_drift(headers).orderBy("source_file").collect()]
     assert got == ["EXACT", "TRAILING_COLUMN_ADDED", "BREAKING", "BREAKING", "UNKNOWN_DATASET"]
+
+
+def test_records_of_landed_text(spark):
+    # Made-up files: quoted fields, a short and a long record, an empty line, no final line end.
+    cols = catalog.FEED_COLUMNS["settlement"]
+    n = len(cols)
+    header = ",".join(cols)
+    full = ['"a ""b"", c\nd"', "", '""', *["x"] * (n - 3)]
+    text = "\n".join([header, ",".join(full), "", "only,two", ",".join(["y"] * (n + 1)), 'cut,"off, he'])
+    name = "settlement_2026-09-14_B20260914{:03}_v1.csv"
+    files = spark.createDataFrame(
+        [(name.format(1), RUN1, text), (name.format(2), RUN1, header.upper() + "\n1"), (name.format(3) + ".part", RUN1, text),
+         (name.format(4), RUN1, header)], "file_name string, landed_at timestamp, content string")
+    rows = landing_text.landing_file_records(files).orderBy("record_no").collect()
+    assert [(r.source_file, r.record_no) for r in rows] == [(name.format(1), i) for i in (1, 2, 3, 4)]
+    assert rows[0].fields == ['a "b", c\nd', None, None, *["x"] * (n - 3)] and rows[0].rescued is None
+    assert rows[1].fields == ["only", "two", *[None] * (n - 2)] and rows[1].rescued == "only,two"
+    assert rows[2].fields == ["y"] * n and rows[2].rescued == ",".join(["y"] * (n + 1))
+    assert rows[3].fields[:2] == ["cut", "off, he"] and rows[3].rescued == 'cut,"off, he'
+
+
+def test_landed_text_agrees_with_the_csv_module(spark, sf0001):
+    files = read_table(spark, sf0001, "landing_files")
+    got = {(r.source_file, r.record_no): r.fields for r in landing_text.landing_file_records(files).collect()}
+    texts = {r.file_name: r.content for r in files.collect()}
+    want = {}
+    for name in {f for f, _ in got}:
+        n = len(next(v for (f, _), v in got.items() if f == name))
+        records = [r for r in csv.reader(io.StringIO(texts[name], newline="")) if r][1:]
+        want |= {(name, i): [(r[k] if k < len(r) else "") or None for k in range(n)] for i, r in enumerate(records, 1)}
+    assert got == want
+
+
+def test_a_second_run_over_a_landing_folder_changes_nothing(spark, sf0001, scratch):
+    feeds = landing_text.landed_feeds(read_table(spark, sf0001, "landing_files"))
+    marts = []
+    for _ in range(2):
+        report = run_nightly(spark, feeds, scratch, None, raise_on_failure=True).collect()
+        marts.append(sorted(map(str, spark.read.parquet(f"{scratch}/gold/reconciliation").collect())))
+    assert marts[0] == marts[1] and len(marts[0]) > 4
+    assert {r.files_loaded for r in report} == {0}

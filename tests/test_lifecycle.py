@@ -250,21 +250,22 @@ def test_fold_matches_brute_force_on_whole_table(spark, sf0001):
     assert got == want
 
 
-def test_busy_cards_replayed_by_day_match_whole_replay(spark, sf001):
-    cards = read_table(spark, sf001, "cards")
-    reqs = read_table(spark, sf001, "card_requests")
-    whole = parties.card_lifecycle(cards, reqs)
-    by_day = parties.card_lifecycle(cards, reqs, fold_limit=0)
-    assert whole.count() == by_day.count()
-    assert whole.exceptAll(by_day).count() == 0
-    c, _, _ = parties_frames(spark)
-    c = c.unionByName(c.filter("card_id = 'c3'").selectExpr(
-        "'c9' AS card_id", "account_id", "card_token", "pan_masked", "card_scheme", "expiry_month",
-        "expiry_year", "'LOST' AS status", "issuer_id"))
-    many = spark.createDataFrame(
-        [(f"q{i:04d}", ["BLOCK", "UNBLOCK", "CANCEL", "BLOCK"][i % 4 if i < 200 else 0],
-          ["c9", "c1", "zz"][i % 3] if i % 5 else "c1", at(minutes=97 * i)) for i in range(240)],
-        "request_id string, command string, card_id string, ts timestamp")
-    a = parties.card_lifecycle(c, many)
-    b = parties.card_lifecycle(c, many, fold_limit=5)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+def test_busy_cards_match_a_plain_replay(spark):
+    # Made-up requests over several days, with equal times and every starting status.
+    names = ["ACTIVE", "BLOCKED", "EXPIRED", "CANCELLED", "LOST", None]
+    cards = spark.createDataFrame([(f"c{i}", s) for i, s in enumerate(names)], "card_id string, status string")
+    commands = ["BLOCK", "UNBLOCK", "BLOCK", "BLOCK", "UNBLOCK"]
+    rows = [(f"q{i:04d}", "CANCEL" if i > 500 and i % 97 == 0 else commands[i * i % 5],
+             [*cards_of, "unknown", None][i % (len(cards_of) + 2)], at(minutes=13 * (i // 9)))
+            for cards_of in [[f"c{i}" for i in range(len(names))]] for i in range(900)]
+    reqs = spark.createDataFrame(rows, "request_id string, command string, card_id string, ts timestamp")
+    moves = {("BLOCK", "ACTIVE"): "BLOCKED", ("UNBLOCK", "BLOCKED"): "ACTIVE"} | {
+        ("CANCEL", s): "CANCELLED" for s in ("ACTIVE", "BLOCKED", "EXPIRED")}
+    status, want = {f"c{i}": s for i, s in enumerate(names)}, {}
+    for rid, command, card, _ in sorted(rows, key=lambda r: (r[3], r[0])):
+        before = status.get(card)
+        after = moves.get((command, before))
+        status[card] = after or before
+        want[rid] = (before, status[card], "ACCEPTED" if after else "REFUSED")
+    got = {r.request_id: (r.status_before, r.status_after, r.verdict) for r in parties.card_lifecycle(cards, reqs).collect()}
+    assert got == want

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 
@@ -36,9 +37,6 @@ def test_idempotency_classes(spark):
     ]
     df = spark.createDataFrame(rows, REQ_SCHEMA)
     got = {r.request_id: r.outcome for r in requests.idempotent_requests(df).collect()}
-    chained = {r.request_id: r.outcome for r in
-               requests.idempotent_requests(df, fold_limit=0).collect()}
-    assert chained == got
     assert got == {"r1": "EXECUTED", "r2": "IN_PROGRESS", "r3": "REPLAYED", "r4": "KEY_REUSED",
                    "r5": "EXECUTED", "r6": "EXECUTED", "f1": "EXECUTED", "f2": "EXECUTED",
                    "x1": "INVALID", "x2": "INVALID", "x3": "INVALID", "x4": "EXECUTED"}
@@ -101,27 +99,36 @@ def test_risk_rules_match_brute_force(spark, sf001):
     assert any("VELOCITY" in v for v in want.values()) and any("DAILY_LIMIT" in v for v in want.values())
 
 
-def test_busy_keys_resolved_as_chains_match_the_fold(spark, sf001):
+def plain_outcomes(rows):
+    """Requests of valid keys replayed one after another."""
+    holders, out = {}, {}
+    for r in sorted(rows, key=lambda r: (r.ts, r.request_id)):
+        key = (r.idem_key, r.endpoint)
+        h = holders.get(key)
+        failed = h is not None and h.succeeded is False and h.finished_at is not None and h.finished_at <= r.ts
+        if h is None or failed or r.ts - h.ts >= timedelta(hours=24):
+            holders[key], out[r.request_id] = r, "EXECUTED"
+        elif json.loads(h.body) != json.loads(r.body):
+            out[r.request_id] = "KEY_REUSED"
+        else:
+            out[r.request_id] = "IN_PROGRESS" if h.finished_at is None or h.finished_at > r.ts else "REPLAYED"
+    return out
+
+
+def test_outcomes_match_a_plain_replay(spark, sf001):
     table = read_table(spark, sf001, "api_requests")
-    folded = requests.idempotent_requests(table)
-    chained = requests.idempotent_requests(table, fold_limit=0)
-    assert folded.count() == chained.count()
-    assert folded.exceptAll(chained).count() == 0
-    deduped = requests.request_dedup(table)
-    chained_dedup = requests.request_dedup(table, fold_limit=0)
-    assert deduped.count() == chained_dedup.count()
-    assert deduped.exceptAll(chained_dedup).count() == 0
-
-
-def test_chain_over_one_busy_key(spark):
-    # One key retried every 10 minutes for three days with alternating bodies; most
-    # attempts fail, which frees the key, so the chain of holders is long.
-    rows = [(f"r{i:04d}", "hot", "POST /payments", '{"a": %d}' % (i % 2), at(seconds=600 * i),
-             at(seconds=600 * i + 30), i % 50 == 49) for i in range(432)]
+    got = {r.request_id: r.outcome for r in requests.idempotent_requests(table).collect()}
+    valid = [r for r in table.collect() if got[r.request_id] != "INVALID"]
+    assert len(got) == table.count()
+    assert {r.request_id: got[r.request_id] for r in valid} == plain_outcomes(valid)
+
+
+def test_one_busy_key_matches_a_plain_replay(spark):
+    # Made-up retries of one key over three days, several at the same instant. Most fail, which
+    # frees the key, so that the chain of holders is long.
+    rows = [(f"r{i:05d}", "busy", "POST /payments", '{"a": %d}' % (i % 2), at(seconds=60 * (i // 3)),
+             at(seconds=60 * (i // 3) + 30), i % 50 == 49) for i in range(12_000)]
     df = spark.createDataFrame(rows, REQ_SCHEMA)
-    folded = {r.request_id: r.outcome for r in requests.idempotent_requests(df).collect()}
-    chained = {r.request_id: r.outcome for r in requests.idempotent_requests(df, fold_limit=10).collect()}
-    assert folded == chained
-    assert sum(v == "EXECUTED" for v in folded.values()) > 50
-    assert {r.request_id for r in requests.request_dedup(df).collect()} == \
-        {r.request_id for r in requests.request_dedup(df, fold_limit=10).collect()}
+    got = {r.request_id: r.outcome for r in requests.idempotent_requests(df).collect()}
+    assert got == plain_outcomes(df.collect())
+    assert set(got.values()) == {"EXECUTED", "REPLAYED", "KEY_REUSED", "IN_PROGRESS"}
