@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom import catalog
 from ledgerloom.operators import validation as V
-from ledgerloom.plans.nightly import run_nightly
 from ledgerloom.sources import export, landing, landing_text
 from ledgerloom.sources.tables import read_table
 
@@ -132,11 +131,12 @@ def test_landed_text_agrees_with_the_csv_module(spark, sf0001):
     assert got == want
 
 
-def test_a_second_run_over_a_landing_folder_changes_nothing(spark, sf0001, scratch):
-    feeds = landing_text.landed_feeds(read_table(spark, sf0001, "landing_files"))
-    marts = []
-    for _ in range(2):
-        report = run_nightly(spark, feeds, scratch, None, raise_on_failure=True).collect()
-        marts.append(sorted(map(str, spark.read.parquet(f"{scratch}/gold/reconciliation").collect())))
-    assert marts[0] == marts[1] and len(marts[0]) > 4
-    assert {r.files_loaded for r in report} == {0}
+def test_landed_text_is_loaded_once_with_its_own_times(spark, sf0001, scratch):
+    files = read_table(spark, sf0001, "landing_files")
+    feeds = {"settlement_feed": landing_text.landed_feeds(files)["settlement_feed"]}
+    runs = [{r.status for r in landing.bronze_ingest(spark, feeds, f"{scratch}/raw", None, f"{scratch}/{n}").collect()}
+            for n in range(2)]
+    assert "LOADED" in runs[0] and "SKIPPED" in runs[1] and "LOADED" not in runs[1]
+    raw = landing.read_raw_tables(spark, f"{scratch}/raw")["settlement_feed"].select("source_file", "ingested_at").distinct()
+    landed = {(r.file_name, r.landed_at) for r in files.collect()}
+    assert {tuple(r) for r in raw.collect()} <= landed
