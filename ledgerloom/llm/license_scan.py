@@ -1,8 +1,9 @@
 """License notices in texts, found by exact set similarity.
 
 Each template is a set of words, ordered from the rarest in the corpus to the most
-frequent. A block of text (a line) matches if it holds a given share of the template's
-words. Three filters, none of which can lose a match, leave few blocks to compare: one of
+frequent. A block of text matches if it holds a given share of the template's words. Blocks
+are the lines, and for notices wrapped over several lines all runs of words, wherever lines
+end, that are little longer than the template. Three filters, none of which can lose a match, leave few blocks to compare: one of
 the template's rarest words must be there (prefix), the block must hold enough template
 words at all (length), and enough must remain from the first shared word on (position).
 
@@ -50,8 +51,10 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, ph
     """``(doc_id, n_words, phrases, notices)``: one row per row of ``docs``.
 
     ``phrases`` lists each place where a phrase's words follow each other, line ends included, as
-    ``(label, place)`` with places counted in words from 0. ``notices`` lists the templates of which a
-    line holds at least ``containment`` of the words, with the largest share that a line holds.
+    ``(label, place)`` with places counted in words from 0. ``notices`` lists the templates of which one
+    line, or a run of words over line ends, holds at least ``containment`` of the words, with the largest
+    share that one holds. Such a run has the template's length divided by ``containment``, so that it has
+    room for words put in between.
 
     Either list is null where no text of it can match. Null texts and texts without words match nothing,
     and repeated or null ids are passed through. An empty table gives an empty result; other columns are
@@ -68,9 +71,16 @@ def license_notices(docs: DataFrame, templates: dict[str, str] | None = None, ph
     rare = [min(_words(p), key=order.index) for p in phrases]
     prefixes = [w for words_of in ranked.values() for w in words_of[:_prefix(words_of, containment)]]
     places = F.flatten(F.array(*(_places(F.col("words"), _words(p), label) for p, label in phrases.items())))
-    notices = bind(_blocks(F.col("text"), prefixes, order), lambda blocks: F.filter(
-        F.array(*(F.struct(F.lit(t).alias("label"), _share(blocks, words_of, containment).alias("share"))
-                  for t, words_of in ranked.items())), lambda n: n["share"] > 0))
+    lengths = {t: math.ceil(len(_words(text)) / containment - 1e-9) for t, text in templates.items()}
+
+    def shares(lines: Column, places: Column) -> Column:
+        return F.array(*(F.struct(F.lit(t).alias("label"), F.greatest(
+            _share(lines, words_of, containment),
+            _share(_runs(F.col("words"), places, words_of, lengths[t], containment), words_of, containment),
+        ).alias("share")) for t, words_of in ranked.items()))
+
+    notices = bind(_blocks(F.col("text"), prefixes, order), lambda lines: bind(
+        _places_of(F.col("words"), prefixes), lambda places: F.filter(shares(lines, places), lambda n: n["share"] > 0)))
     return docs.select("doc_id", F.size("words").cast("long").alias("n_words"),
                        F.when(F.arrays_overlap("words", _array(rare)), places).alias("phrases"),
                        F.when(F.arrays_overlap("words", _array(prefixes)), notices).alias("notices"))
@@ -113,6 +123,27 @@ def _blocks(text: Column, prefixes: list[str], order: list[str]) -> Column:
     return F.transform(lines, lambda line: F.array_intersect(_array(order), words(line)))
 
 
+def _places_of(text: Column, wanted: list[str]) -> Column:
+    """Where any of the words ``wanted`` stands."""
+    return F.filter(F.sequence(F.lit(0), F.size(text) - 1), lambda i: F.get(text, i).isin(wanted))
+
+
+def _runs(text: Column, places: Column, template: list[str], length: int, containment: float) -> Column:
+    """The template's words, rarest first, of each run of ``length`` words that holds one of its prefix.
+    Runs are only formed where enough of the template's words stand around that one."""
+    needed, whole = _needed(template, containment), _array(template)
+    prefix = template[:_prefix(template, containment)]
+
+    def held(start: Column, size: int) -> Column:
+        return F.array_intersect(whole, F.slice(text, start + 1, size))
+
+    def first(place: Column) -> Column:
+        return F.greatest(place - (length - 1), F.lit(0))
+
+    near = F.filter(places, lambda i: F.get(text, i).isin(prefix) & (F.size(held(first(i), 2 * length - 1)) >= needed))
+    return F.flatten(F.transform(near, lambda i: F.transform(F.sequence(first(i), i), lambda start: held(start, length))))
+
+
 def _share(blocks: Column, template: list[str], containment: float) -> Column:
     """The largest share of the template's words in one block, or 0 below ``containment``."""
     needed, whole = _needed(template, containment), _array(template)

@@ -59,6 +59,24 @@ def test_license_phrases_and_notices(make_docs):
     assert license_notices(make_docs()).collect() == []
 
 
+def test_notices_wrapped_over_lines(make_docs):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights\n")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions\n# are met:\n")
+    gpl = ("    This program is free software: you can redistribute it and/or modify\n"
+           "    it under the terms of the GNU General Public License as published by\n"
+           "    the Free Software Foundation, either version 3 of the License, or\n")
+    filler = "Some other words.\n" * 50
+    apart = "\n".join(f"{word} {filler}" for word in mit.split())
+    docs = make_docs((1, filler + mit + filler), (2, bsd), (3, filler + gpl), (4, apart), (5, mit[:mit.index("files")]),
+                     (6, "Licensed under\nCC BY\n\nSA 4.0"), (7, "Licensed as you may read here under CC BY SA 4.0"))
+    got = {r.doc_id: {n.label: n.share for n in r.notices or []} for r in license_notices(docs).collect()}
+    assert got == {1: {"mit-permission": 1.0}, 2: {"bsd-redistribution": 1.0}, 3: {"gpl-redistribution": 1.0}, 4: {}, 5: {},
+                   6: {"cc-by-sa-4.0": 1.0}, 7: {"cc-by-sa-4.0": 1.0}}
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
