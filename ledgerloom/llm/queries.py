@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.decontaminate import benchmark_hits
+from ledgerloom.llm.decontaminate import CHANGES, benchmark_hits
 from ledgerloom.llm.exact_dedup import duplicate_groups
 from ledgerloom.llm.license_scan import license_notices
 from ledgerloom.llm.line_dedup import without_common_lines
@@ -63,14 +63,16 @@ def archived_tokens(docs: DataFrame) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document stand in benchmark passages, and in which items."""
-    found = benchmark_hits(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    """How many words of each document stand in benchmark passages, and in which items;
+    and how many items it holds with few words changed, exact ones included."""
+    found = benchmark_hits(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), changes=CHANGES)
     items = F.array_sort(F.transform(F.coalesce("items", F.array().cast("array<long>")), lambda i: i.cast("string")))
     hit = F.coalesce(F.size("hits"), F.lit(0)).cast("long")
     return found.select("doc_id", "n_words", F.greatest(hit, F.lit(0)).alias("n_hit"),
                         F.size(items).cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
-                        F.col("hits").isNotNull().alias("contaminated"))
+                        F.col("hits").isNotNull().alias("contaminated"),
+                        F.coalesce(F.array_size("near_items"), F.lit(0)).cast("long").alias("n_near_items"))
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,31 @@ def test_passages_equal_a_search_for_every_window(spark, make_docs):
     assert benchmark_hits(make_docs((1, "a b")), benchmark.limit(0)).first().hits is None
 
 
+def test_passages_with_changed_words_equal_a_search_by_edit_distance(spark, make_docs):
+    rng = random.Random(3)
+    pool = [f"w{i}" for i in range(40)]
+    items = [rng.choices(pool, k=k) for k in (3, 5, 9, 10, 14, 30)]
+
+    def changed(words, every):
+        parts = ([w] if i % every else rng.choice([["new"], [], [w, "new"]]) for i, w in enumerate(words, 1))
+        return [w for part in parts for w in part]
+
+    texts = [rng.choices(pool, k=5) + changed(item, every) + rng.choices(pool, k=5)
+             for item in items for every in (3, 4, 5, 7, 9, 99)]
+    texts += [changed(items[5], 9), []]
+    expected = {}
+    for i, text in enumerate(texts):
+        expected[i] = {k for k, item in enumerate(items) for run in [min(10, len(item))] for s in range(len(item) - run + 1)
+                       if any(_distance(item[s:s + run], text[at:at + n]) <= max(0, min(run * 2 // 10, run // 3 - 1))
+                              for at in range(len(text)) for n in range(run - 2, run + 3))}
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    docs = make_docs(*((i, " ".join(text)) for i, text in enumerate(texts)))
+    rows = benchmark_hits(docs, benchmark, changes=2).collect()
+    assert {r.doc_id: set(r.near_items or []) for r in rows} == expected
+    assert any(r.near_items and not r.hits for r in rows)
+    assert all(set(r["items"] or []) <= set(r.near_items or []) for r in rows)
+
+
 def test_license_phrases_and_notices(make_docs):
     docs = make_docs((1, "Text.\nReleased under the MIT License."), (2, "an MIT\nlicense and CC-BY, cc by"), (3, None), (4, "mit the license"),
                      (5, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
