@@ -26,8 +26,6 @@ from ledgerloom.llm.staging import stage
 
 #: Labelled examples of each class that a model is learned from, about. More add little to a lexicon.
 EXAMPLES = 6000
-#: Terms of a lexicon at most, the most telling first.
-MOST_TERMS = 500
 #: How many times as frequent in toxic examples a term must be, and how sure that must be
 #: (log-likelihood ratio; 25 is met by chance about once in a million).
 LEAST_RATIO, LEAST_EVIDENCE = 20.0, 25.0
@@ -110,16 +108,15 @@ def learn_terms(examples: DataFrame) -> list[str]:
     evidence = 2 * (a * F.log(a / (share * toxic)) + F.when(b > 0, b * F.log(b / (share * other))).otherwise(0.0))
     telling = uses.where((F.col("term") != "") & (a > 0) & (evidence >= LEAST_EVIDENCE)
                          & (a / toxic >= LEAST_RATIO * (b + 0.5) / other))
-    rows = telling.orderBy(F.desc(evidence), "term").limit(20 * MOST_TERMS).collect()
+    rows = telling.select("term", "words").collect()  # a part of the examples' vocabulary
     # A stem stands for a family of words; the shortest one that still tells covers the longer ones.
+    # Telling words stay beside their stems, which only match exactly, so that they are found misspelled.
     stems: list[str] = []
     for row in sorted(rows, key=lambda r: len(r["term"])):
         stem = row["term"].removesuffix("*")
         if stem != row["term"] and row["words"] >= 5 and not stem.startswith(tuple(stems)):
             stems.append(stem)
-    words = [r["term"] for r in rows if not r["term"].endswith("*") and not r["term"].startswith(tuple(stems))]
-    ranked = [r["term"] for r in rows if r["term"].removesuffix("*") in stems and r["term"].endswith("*")]
-    return sorted((ranked + words)[:MOST_TERMS])
+    return sorted([stem + "*" for stem in stems] + [r["term"] for r in rows if not r["term"].endswith("*")])
 
 
 def toxicity(model: ToxicityModel) -> Callable[[Column], Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.decontaminate import benchmark_hits
 from ledgerloom.llm.lexicon import Lexicon
 from ledgerloom.llm.license_scan import license_notices
-from ledgerloom.llm.toxicity import ToxicityModel, features, learn_toxicity, toxicity
+from ledgerloom.llm.toxicity import ToxicityModel, features, learn_terms, learn_toxicity, toxicity
 
 
 def _words(text):
@@ -134,6 +134,21 @@ def test_quotation_counts_apart_from_abuse():
     assert features(None, lexicon) == features("", lexicon) == [0.0] * 5
 
 
+def test_telling_words_stay_beside_their_stems(spark):
+    rng = random.Random(8)
+    family = [f"grobi{end}" for end in ("an", "en", "in", "on", "un", "yn")]
+    many = [f"{a}{b}zzz" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"][:600]
+
+    def text(i, toxic):
+        words = [f"w{rng.randrange(300)}" for _ in range(60)]
+        return " ".join(w for word in words for w in ([word, rng.choice(family), rng.choice(many)] if toxic else [word]))
+
+    rows = [(i, text(i, i % 2), i % 2) for i in range(1200)]
+    terms = learn_terms(spark.createDataFrame(rows, "id long, text string, toxic int"))
+    assert {"grob*", *family, *many} <= set(terms)
+    assert Lexicon(terms).match("grpbian") == ("grobian", 1)
+
+
 def test_learned_terms_find_unseen_toxic_texts(spark):
     rng = random.Random(6)
 
