@@ -34,7 +34,10 @@ WINDOW = 6
 STEM_LETTERS = (4, 5, 6)
 REPORTING = frozenset("said says say wrote writes called calls quote quoted quotes insult insults word term phrase "
                       "reported alleged dit sagte schrieb nannte dijo escribió llamó écrit appelé".split())
-QUOTED = re.compile(r'"[^"\n]{1,300}"|“[^”\n]{1,300}”|«[^»\n]{1,300}»|„[^“\n]{1,300}“')
+QUOTE_MARKS = "“”«»„"
+#: Quotations of any length. Each ends with its paragraph at the latest, and there only if the next one opens anew.
+QUOTED = re.compile("|".join(
+    rf"{a}[^{a}{b}\n]*(?:\n(?!\s*\n)[^{a}{b}\n]*)*(?:{b}|(?=\n\s*\n\s*{a}))" for a, b in ('""', "“”", "«»", "„“")))
 
 #: Lower-cases A-Z and turns everything that no word contains into a blank.
 _AS_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -47,23 +50,40 @@ class ToxicityModel(NamedTuple):
 
 
 def text_words(text: str) -> list[str]:
+    if not text.isascii():
+        for mark in QUOTE_MARKS:
+            text = text.replace(mark, " ")
     return text.encode().translate(_AS_WORDS).decode().split()
 
 
+def quoted_places(text: str) -> set[int]:
+    """Places, in words, that lie inside quotation marks."""
+    places: set[int] = set()
+    at = n = 0
+    for quote in QUOTED.finditer(text):
+        first = n + len(text_words(text[at:quote.start()]))
+        at, n = quote.end(), first + len(text_words(quote[0]))
+        places.update(range(first, n))
+    return places
+
+
 def features(text: str | None, lexicon: Lexicon) -> list[float]:
-    """Finds spelled right, misspelled and quoted; the most in one window; finds per hundred words."""
+    """Finds spelled right, misspelled and quoted; the most unquoted ones in one window; finds per hundred words."""
     words = text_words(text or "")
     found = {w: m for w in set(words) if (m := lexicon.match(w))}
     if not found:
         return [0.0] * 5
-    quotes = " ".join(QUOTED.findall(text))
-    in_quotes = set(text_words(quotes)) if quotes else set()
-    places = [i for i, w in enumerate(words) if w in found]
+    in_quotes = quoted_places(text)
+    places = []  # of finds outside quotations
     exact = wrong = quoted = 0
-    for i in places:
-        if words[i] in in_quotes or not REPORTING.isdisjoint(words[max(0, i - WINDOW):i + WINDOW + 1]):
+    for i, word in enumerate(words):
+        if word not in found:
+            continue
+        if i in in_quotes or not REPORTING.isdisjoint(words[max(0, i - WINDOW):i + WINDOW + 1]):
             quoted += 1
-        elif found[words[i]][1]:
+            continue
+        places.append(i)
+        if found[word][1]:
             wrong += 1
         else:
             exact += 1

@@ -134,6 +134,18 @@ def test_quotation_counts_apart_from_abuse():
     assert features(None, lexicon) == features("", lexicon) == [0.0] * 5
 
 
+def test_each_find_is_judged_by_its_own_place():
+    lexicon = Lexicon(["blockhead"])
+    apart = " and so on" * 5
+    once = features(f'"blockhead"{apart} you blockhead{apart} you blockhead', lexicon)
+    assert once[0] == features(f"you blockhead{apart} you blockhead", lexicon)[0] and once[2] > 0
+    long = "more and more text\n" * 40
+    for opening, closing in ('""', "“”", "«»", "„“"):
+        assert features(f"{opening}{long}blockhead{closing} x", lexicon)[::2] == features('"blockhead"', lexicon)[::2]
+    assert features(f'"{long}blockhead\n\n"{long}"', lexicon)[0] == 0
+    assert features('5" wide\n\nyou blockhead, 6" wide', lexicon)[0] > 0
+
+
 def test_telling_words_stay_beside_their_stems(spark):
     rng = random.Random(8)
     family = [f"grobi{end}" for end in ("an", "en", "in", "on", "un", "yn")]
