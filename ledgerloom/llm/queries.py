@@ -11,10 +11,12 @@ from ledgerloom.llm.license_scan import license_notices
 from ledgerloom.llm.line_dedup import without_common_lines
 from ledgerloom.llm.mixing import mixture
 from ledgerloom.llm.near_dedup import near_duplicate_groups
+from ledgerloom.llm.ranked_search import ranked_documents
 from ledgerloom.llm.staging import stage
 from ledgerloom.llm.token_archive import read_token_archive, write_token_archive
 from ledgerloom.llm.token_counts import token_counts
 from ledgerloom.llm.toxicity import ToxicityModel, choose_examples, learn_toxicity, toxicity
+from ledgerloom.llm.vector_search import nearest_vectors
 from ledgerloom.session import new_work_dir
 
 #: Tokens that fit into one training context.
@@ -119,3 +121,13 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents a training run reads in which epoch, and where, so that small sources count for more."""
     return (mixture(table(spark, data_dir, "documents"))
             .select("doc_id", "source", F.col("_epoch").alias("epoch"), F.col("_position").alias("position")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return ranked_documents(table(spark, data_dir, "benchmark"), table(spark, data_dir, "documents"), most=10)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), "vec_id % 50 = 0", most=5)
