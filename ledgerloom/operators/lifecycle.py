@@ -11,23 +11,24 @@ Per-command facts that do not depend on the payment's state (is the card known
 and usable, is the merchant active, did the issuer approve) are joined in before
 the fold, so the fold itself only reads its own row.
 
-Scale: the fold holds one payment's command history in a task. A payment's
-history is bounded by its lifecycle (one authorization, one capture, a few
-refunds), so this is the one place a whole group is collected, by design.
+Payments with more than ``FOLDED`` commands are replayed in phases instead, which
+spread one payment's history over many tasks (see ``busy_payments``).
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.frames import one_per_key
 from ledgerloom import catalog
 from ledgerloom.functions.calendar import business_date, local_date
 from ledgerloom.functions.cards import last_valid_day
 from ledgerloom.functions.text import MONEY_TYPE, SUM_TYPE
+from ledgerloom.operators.busy_payments import replay_busy_payments
+from ledgerloom.operators.frames import one_per_key
 
 PRE_SETTLEMENT = ("RECEIVED", "VALIDATED", "RISK_CHECK", "AUTHORIZED", "CAPTURED", "CLEARED")
 
@@ -83,6 +84,7 @@ _STATE_TYPE = (
     "amount_applied:decimal(18,4),had_capture:boolean,refunded_before:decimal(18,4),"
     "refunded_after:decimal(18,4),decline_cause:string,expires_at:timestamp>>>"
 )
+_OUT_TYPE = _STATE_TYPE.split(",out:")[1][:-1]
 
 
 def _step(hold_days: int):
@@ -190,69 +192,66 @@ def _step(hold_days: int):
 STATE_FIELDS = ["status", "currency", "authorized", "captured", "refunded", "hold_end",
                 "auth_ts", "card_id"]
 
+#: Commands of one payment that are folded by one task.
+FOLDED = 1000
+
+
+@dataclass
+class Replay:
+    """What became of every command (``verdicts``) and of every payment that exists (``states``)."""
+
+    verdicts: DataFrame
+    states: DataFrame
+
 
-def replay_payments(facts: DataFrame, hold_days: int = catalog.AUTHORIZATION_HOLD_DAYS,
-                    prior: DataFrame | None = None) -> DataFrame:
-    """Fold each payment's commands; one row per payment with its final ``state``.
-
-    ``prior`` (payment_id plus the ``STATE_FIELDS`` columns) is the state reached by
-    commands applied earlier, as kept between micro-batches; a payment without one
-    starts from nothing."""
-    item = F.struct("ts", "command_id", "command", "amount", "currency", "card_id",
-                    "reject_reason", "decline_cause")
-    grouped = facts.groupBy("payment_id").agg(F.array_sort(F.collect_list(item)).alias("cmds"))
-    types = {"status": "string", "currency": "string", "authorized": MONEY_TYPE,
-             "captured": MONEY_TYPE, "refunded": MONEY_TYPE, "hold_end": "timestamp",
-             "auth_ts": "timestamp", "card_id": "string"}
-    if prior is not None:
-        p = prior.select(F.col("payment_id").alias("_pid"),
-                         *[F.col(f).alias(f"_s_{f}") for f in STATE_FIELDS])
-        grouped = grouped.join(p, grouped["payment_id"] == p["_pid"], "left")
-        start = {f: F.col(f"_s_{f}").cast(types[f]) for f in STATE_FIELDS}
-    else:
-        start = {f: F.lit(None).cast(types[f]) for f in STATE_FIELDS}
-    out_type = _STATE_TYPE.split(",out:")[1][:-1]
-    init = F.struct(*[start[f].alias(f) for f in STATE_FIELDS],
-                    F.array().cast(out_type).alias("out"))
-    return grouped.select("payment_id", F.aggregate("cmds", init, _step(hold_days)).alias("state"))
-
-
-def state_rows(replayed: DataFrame) -> DataFrame:
-    """The state of every replayed payment (including rejected-only ids, whose
-    status stays null), as kept between micro-batches."""
-    return replayed.select("payment_id", *[F.col(f"state.{f}").alias(f) for f in STATE_FIELDS])
-
-
-def verdict_rows(replayed: DataFrame) -> DataFrame:
+def payment_lifecycle(commands: DataFrame, cards: DataFrame, merchants: DataFrame,
+                      terminals: DataFrame, hold_days: int = catalog.AUTHORIZATION_HOLD_DAYS) -> Replay:
+    """Replays raw command rows; copies of a command count once."""
+    distinct = distinct_commands(commands)
+    busy = (commands.groupBy("payment_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > FOLDED)
+            .select("payment_id").checkpoint())
+    start, step = F.from_json(F.lit("{}"), _STATE_TYPE).withField("out", F.array().cast(_OUT_TYPE)), _step(hold_days)
+    if busy.isEmpty():
+        return _folded(authorization_facts(distinct, cards, merchants, terminals), start, step)
+    few = _folded(authorization_facts(distinct.join(busy, "payment_id", "left_anti"), cards, merchants, terminals), start, step)
+    outcomes, final = replay_busy_payments(
+        authorization_facts(distinct.join(busy, "payment_id", "left_semi"), cards, merchants, terminals), start, step)
+    return Replay(few.verdicts.unionByName(_verdicts(outcomes)), few.states.unionByName(_states(final)))
+
+
+def _folded(facts: DataFrame, start: Column, step) -> Replay:
+    item = F.struct("ts", "command_id", "command", "amount", "currency", "card_id", "reject_reason", "decline_cause")
+    folded = (facts.groupBy("payment_id").agg(F.array_sort(F.collect_list(item)).alias("cmds"))
+              .select("payment_id", F.aggregate("cmds", start, step).alias("state")))
+    return Replay(_verdicts(folded.withColumn("outcome", F.explode("state.out"))), _states(folded))
+
+
+def _verdicts(outcomes: DataFrame) -> DataFrame:
     """One row per command with its verdict and the facts derived jobs need."""
-    return (replayed.select("payment_id", F.col("state.currency").alias("payment_currency"),
-                            F.col("state.auth_ts").alias("auth_ts"),
-                            F.explode("state.out").alias("v"))
-            .select("v.command_id", "payment_id", "v.command", "v.ts", "v.status_before",
-                    "v.status_after", "v.verdict", "v.reason", "v.amount", "v.currency",
-                    "v.amount_applied", "v.had_capture", "v.refunded_before",
-                    "v.refunded_after", "v.decline_cause", "v.expires_at",
-                    "payment_currency", "auth_ts"))
+    return outcomes.select(
+        "outcome.command_id", "payment_id",
+        *(f"outcome.{c}" for c in ("command", "ts", "status_before", "status_after", "verdict", "reason", "amount",
+                                   "currency", "amount_applied", "had_capture", "refunded_before", "refunded_after",
+                                   "decline_cause", "expires_at")),
+        F.col("state.currency").alias("payment_currency"), "state.auth_ts")
 
 
-def final_states(replayed: DataFrame) -> DataFrame:
+def _states(replayed: DataFrame) -> DataFrame:
     """Final state per payment that exists (rejected-only payment ids are left out)."""
+    names = {"authorized": "authorized_amount", "captured": "captured_amount", "refunded": "refunded_amount",
+             "auth_ts": "authorized_ts"}
     return (replayed.filter(F.col("state.status").isNotNull())
-            .select("payment_id", F.col("state.status").alias("status"),
-                    F.col("state.currency").alias("currency"),
-                    F.col("state.authorized").alias("authorized_amount"),
-                    F.col("state.captured").alias("captured_amount"),
-                    F.col("state.refunded").alias("refunded_amount"),
-                    F.col("state.hold_end").alias("hold_end"),
-                    F.col("state.auth_ts").alias("authorized_ts"),
-                    F.col("state.card_id").alias("card_id")))
+            .select("payment_id", *(F.col(f"state.{f}").alias(names.get(f, f)) for f in STATE_FIELDS)))
 
 
-def payment_lifecycle(commands: DataFrame, cards: DataFrame, merchants: DataFrame,
-                      terminals: DataFrame) -> DataFrame:
-    """Replayed payments (``payment_id``, ``state``) from raw command rows."""
-    facts = authorization_facts(distinct_commands(commands), cards, merchants, terminals)
-    return replay_payments(facts)
+def verdict_rows(replay: Replay) -> DataFrame:
+    """One row per command with its verdict and the facts derived jobs need."""
+    return replay.verdicts
+
+
+def final_states(replay: Replay) -> DataFrame:
+    """Final state per payment that exists."""
+    return replay.states
 
 
 def authorize_decisions(verdicts: DataFrame) -> DataFrame:

@@ -137,7 +137,8 @@ def payment_journals(verdicts: DataFrame) -> DataFrame:
 
 def settlement_legs(silver_clearing: DataFrame,
                     network_id: str = catalog.NETWORK_PARTICIPANT_ID) -> DataFrame:
-    """Three signed legs per clearing record; positive means the participant pays."""
+    """Three signed legs per priced clearing record, whatever its type; positive means the
+    participant pays."""
     g, i, s = F.col("gross_amount"), F.col("interchange_fee"), F.col("scheme_fee")
 
     def leg(pid: Column, ptype: str, amount: Column) -> Column:
@@ -147,7 +148,7 @@ def settlement_legs(silver_clearing: DataFrame,
     legs = F.array(leg(F.col("issuer_id"), "ISSUER", g - i),
                    leg(F.col("acquirer_id"), "ACQUIRER", -(g - i - s)),
                    leg(F.lit(network_id), "NETWORK", -s))
-    return (silver_clearing.filter(F.col("transaction_type").isin("PURCHASE", "REFUND") & i.isNotNull() & s.isNotNull())
+    return (silver_clearing.filter(i.isNotNull() & s.isNotNull())
             .select("business_date", "currency", "batch_id", F.explode(legs).alias("l"))
             .select("l.participant_id", "l.participant_type", "business_date", "currency",
                     "batch_id", "l.leg"))

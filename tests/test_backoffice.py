@@ -45,6 +45,16 @@ def test_netting_example_and_conservation(spark):
     assert not marts.settlement_conservation(missing).first().conserved
 
 
+def test_records_without_a_type_are_settled_too(spark):
+    row = ("r1", "B1", "p1", "ACQ-1", "ISS-1", "m1", D(5000), D(100), D(15), D(50), D(4835),
+           "JPY", None, date(2026, 9, 14), "f1")
+    unpriced = ("r2", *row[1:7], None, *row[8:])
+    net = {r.participant_id: (r.net_amount, r.transaction_count)
+           for r in settlement.net_settlement(clearing(spark, [row, unpriced])).collect()}
+    assert net == {"ISS-1": (4900, 1), "ACQ-1": (-4885, 1), "NET-0001": (-15, 1)}
+    assert settlement.clearing_journals(clearing(spark, [row])).count() == 0
+
+
 def test_clearing_journals_balance_per_record(spark, sf001):
     silver = V.silver_table(read_table(spark, sf001, "clearing_feed"), "clearing")
     legs = settlement.clearing_journals(silver)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from random import Random
 
 from ledgerloom.operators import lifecycle, parties, settlement
 from ledgerloom.sources.tables import read_table
@@ -250,6 +251,33 @@ def test_fold_matches_brute_force_on_whole_table(spark, sf0001):
     assert got == want
 
 
+def test_long_histories_give_the_same_result_as_short_ones(spark, sf0001, monkeypatch):
+    tables = [read_table(spark, sf0001, n) for n in ("payment_commands", "cards", "merchants", "terminals")]
+    short = lifecycle.payment_lifecycle(*tables)
+    monkeypatch.setattr(lifecycle, "FOLDED", 4)
+    long = lifecycle.payment_lifecycle(*tables)
+    for a, b in ((short.verdicts, long.verdicts), (short.states, long.states)):
+        assert a.schema.simpleString() == b.schema.simpleString()
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+
+def test_many_refunds_of_one_payment(spark):
+    # Made-up amounts of all sizes, several at the same instant, far more in all than was captured.
+    random = Random(7)
+    amounts = [random.choice([0, 1, 7, 450, 12_000, 300_000, 2_500_000]) + random.randrange(50) for _ in range(3000)]
+    rows = settled("p", "9000000") + [cmd(f"q{k:05d}", "p", at(10 + k // 40), "REFUND", amount, "USD" if k % 50 == 0 else "JPY")
+                                      for k, amount in enumerate(amounts)]
+    v, s, _ = replay(spark, rows)
+    left = 9_000_000
+    for k, amount in enumerate(amounts):
+        row = v[f"q{k:05d}"]
+        takes = 0 < amount <= left and k % 50 != 0
+        assert (row.verdict == "ACCEPTED", row.refunded_before) == (takes, 9_000_000 - left), k
+        left -= amount * takes
+    assert s["p"].refunded_amount == 9_000_000 - left
+    assert s["p"].status == ("REFUNDED" if left == 0 else "SETTLED")
+
+
 def test_busy_cards_match_a_plain_replay(spark):
     # Made-up requests over several days, with equal times and every starting status.
     names = ["ACTIVE", "BLOCKED", "EXPIRED", "CANCELLED", "LOST", None]
