@@ -591,37 +591,36 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(spark, landed, os.path.join(work, "raw"), work)
 
 
-def _lifecycle_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def payment_lifecycle_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Verdicts of the payment commands applied as a stream. Payments keep their state below
+    ``work_dir``, where a later run goes on; without one, the run starts anew."""
     from ledgerloom.session import new_work_dir
     from ledgerloom.streaming.common import table_stream
     from ledgerloom.streaming.lifecycle import payment_lifecycle_stream as run
 
     i = Inputs(spark, data_dir)
-    return run(spark, table_stream(spark, data_dir, "payment_commands"), i.table("cards"),
-               i.table("merchants"), i.table("terminals"), new_work_dir(spark, "lifecycle-stream"))
+    return run(table_stream(spark, data_dir, "payment_commands"), i.table("cards"), i.table("merchants"),
+               i.table("terminals"), work_dir or new_work_dir(spark, "lifecycle-stream"))
 
 
-def payment_lifecycle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts of the payment commands applied as a stream, state kept between
-    micro-batches."""
-    return _lifecycle_stream(spark, data_dir)[0].select(*lifecycle.VERDICT_COLUMNS)
-
-
-def payment_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domain events of the accepted state changes of the streamed command log."""
-    from ledgerloom.streaming.lifecycle import EVENT_COLUMNS
+def payment_event_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Domain events of the accepted state changes, appended as the streamed verdicts arrive."""
+    from ledgerloom.session import new_work_dir
+    from ledgerloom.streaming.common import folder_stream
+    from ledgerloom.streaming.lifecycle import payment_event_stream as run
 
-    return _lifecycle_stream(spark, data_dir)[1].select(*EVENT_COLUMNS)
+    work_dir = work_dir or new_work_dir(spark, "event-stream")
+    verdicts = payment_lifecycle_stream(spark, data_dir, work_dir)
+    return run(folder_stream(spark, f"{work_dir}/verdicts", verdicts), work_dir)
 
 
-def request_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Requests passed by the streaming de-duplication (24-hour retention)."""
     from ledgerloom.session import new_work_dir
     from ledgerloom.streaming.common import table_stream
     from ledgerloom.streaming.dedup import request_dedup_stream as run
 
-    return run(spark, table_stream(spark, data_dir, "api_requests"),
-               new_work_dir(spark, "dedup-stream"))
+    return run(table_stream(spark, data_dir, "api_requests"), work_dir or new_work_dir(spark, "dedup-stream"))
 
 
 def settlement_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,115 +1,83 @@
-"""One request per idempotency key and endpoint within the retention period, as
-requests stream in.
+"""One request per idempotency key and endpoint within the retention period, as requests
+stream in.
 
-A request passes when no passed request of the same (key, endpoint) has a ts in
-the retention period before it, in (ts, request_id) order. To give the ts-order
-result when requests arrive late (up to the retention period), each micro-batch
-only decides requests at or below the watermark (latest ts seen minus the
-retention period); later ones wait in a pending buffer. Per-key state is the last
-passed ts, kept only while it can still block a request, so state never outlives
-the retention period. The stream's end flushes what is pending.
-
-Layout below ``work_dir``: ``passed/epoch=N`` (requests passed by epoch N),
-``state/epoch=N`` (last passed ts per key after epoch N), ``pending/epoch=N``,
-``progress/epoch=N`` (the latest ts seen), and the stream ``checkpoint``.
+A request passes when no passed request of the same (key, endpoint) has a ts in the retention
+period before it, in (ts, request_id) order. Requests may arrive late by up to the retention
+period, so each waits in Spark's state store until the watermark has passed it. What passed last
+is kept for as long as it can block another request and then removed by a timer.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-
-from ledgerloom.operators.frames import one_per_key
-from ledgerloom.operators.requests import RETENTION_HOURS, invalid_key
-from ledgerloom.streaming.common import epochs, latest_epoch, read_epochs, run_to_end, write_epoch
-
-KEYS = ["idem_key", "endpoint"]
-_OUT = "array<struct<ts:timestamp,request_id:string>>"
-
-
-def decide(ready: DataFrame, state: DataFrame | None, retention_hours: int) -> tuple[DataFrame, DataFrame]:
-    """Greedy pass over ready requests per key, starting from each key's last passed
-    ts. Returns (passed requests, new last passed ts per touched key)."""
-    grouped = ready.groupBy(*KEYS).agg(
-        F.array_sort(F.collect_list(F.struct("ts", "request_id"))).alias("reqs"))
-    if state is not None:
-        s = state.select(*[F.col(k).alias(f"_s_{k}") for k in KEYS], F.col("last_ts").alias("_last"))
-        grouped = grouped.join(s, (grouped["idem_key"] == s["_s_idem_key"])
-                               & (grouped["endpoint"] == s["_s_endpoint"]), "left")
-        start = F.col("_last")
-    else:
-        start = F.lit(None).cast("timestamp")
-
-    def step(acc, x):
-        last = acc["last"]
-        passes = last.isNull() | (last <= x["ts"] - F.expr(f"INTERVAL {retention_hours} HOURS"))
-        return F.struct(F.when(passes, x["ts"]).otherwise(last).alias("last"),
-                        F.when(passes, F.concat(acc["out"], F.array(x))).otherwise(acc["out"])
-                        .alias("out"))
-
-    init = F.struct(start.alias("last"), F.array().cast(_OUT).alias("out"))
-    folded = grouped.select(*KEYS, F.aggregate("reqs", init, step).alias("f"))
-    passed = folded.select(*KEYS, F.explode("f.out").alias("r")).select(
-        "r.request_id", *KEYS, "r.ts")
-    last = folded.select(*KEYS, F.col("f.last").alias("last_ts")).filter(F.col("last_ts").isNotNull())
-    return passed, last
-
-
-def _step_epoch(spark: SparkSession, new: DataFrame | None, epoch: int, work_dir: str,
-                retention_hours: int, flush: bool) -> None:
-    roots = {n: os.path.join(work_dir, n) for n in ("passed", "state", "pending", "progress")}
-    pending = latest_epoch(spark, roots["pending"], before=epoch)
-    incoming = pending if new is None else (new if pending is None else pending.unionByName(new))
-    if incoming is None:
-        return
-    seen = latest_epoch(spark, roots["progress"], before=epoch)
-    seen_ts = incoming.agg(F.max("ts").alias("max_ts"))
-    if seen is not None:
-        seen_ts = seen.unionByName(seen_ts).agg(F.max("max_ts").alias("max_ts"))
-    write_epoch(seen_ts, roots["progress"], epoch)
-    max_ts = latest_epoch(spark, roots["progress"], before=epoch + 1).first()["max_ts"]
-    horizon = F.lit(max_ts).cast("timestamp") - F.expr(f"INTERVAL {retention_hours} HOURS")
-    incoming = one_per_key(incoming, ["request_id"])
-    done = read_epochs(spark, roots["passed"], before=epoch)
-    ready = incoming if flush else incoming.filter(F.col("ts") <= horizon)
-    waiting = incoming.limit(0) if flush else incoming.filter(F.col("ts") > horizon)
-    state = latest_epoch(spark, roots["state"], before=epoch)
-    passed, last = decide(ready, state, retention_hours)
-    if done is not None:
-        ids = done.select(F.col("request_id").alias("_id"))
-        passed = passed.join(ids, passed["request_id"] == ids["_id"], "left_anti")
-    write_epoch(passed, roots["passed"], epoch)
-    merged = last if state is None else (
-        state.join(last.select(*[F.col(k).alias(f"_n_{k}") for k in KEYS]),
-                   (state["idem_key"] == F.col("_n_idem_key")) & (state["endpoint"] == F.col("_n_endpoint")),
-                   "left_anti").unionByName(last))
-    # A last passed ts older than the retention period before the horizon can no longer
-    # block any request that is still to be decided, so it is dropped.
-    keep = merged if flush else merged.filter(
-        F.col("last_ts") > horizon - F.expr(f"INTERVAL {retention_hours} HOURS"))
-    write_epoch(keep, roots["state"], epoch)
-    write_epoch(waiting, roots["pending"], epoch)
-
-
-def request_dedup_stream(spark: SparkSession, requests: DataFrame, work_dir: str,
-                         retention_hours: int = RETENTION_HOURS) -> DataFrame:
-    """Run the request stream to the end of what is available, flush what is pending,
-    and return every passed request."""
-    def each(batch: DataFrame, epoch: int) -> None:
-        valid = batch.filter(~invalid_key(F.col("idem_key"))).select("request_id", *KEYS, "ts")
-        if not valid.isEmpty():
-            _step_epoch(batch.sparkSession, valid, epoch, work_dir, retention_hours, flush=False)
-
-    query = (requests.writeStream.foreachBatch(each)
-             .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    done = epochs(spark, os.path.join(work_dir, "pending"))
-    final_epoch = (done[-1] + 1) if done else 0
-    _step_epoch(spark, None, final_epoch, work_dir, retention_hours, flush=True)
-    passed = read_epochs(spark, os.path.join(work_dir, "passed"))
-    if passed is None:
-        return spark.createDataFrame([], "request_id string, idem_key string, endpoint string, ts timestamp")
-    return passed
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from ledgerloom.operators.requests import KEYS, RETENTION_HOURS, invalid_key, request_dedup
+from ledgerloom.streaming.stateful import append_to_end, kept_state
+
+_PASSED = "request_id string, idem_key string, endpoint string, micros long"
+
+
+class OnePerPeriod(StatefulProcessor):
+    """Passes the first request of a key, and the next one ``hours`` later or after."""
+
+    def __init__(self, hours: int) -> None:
+        self.period = timedelta(hours=hours) // timedelta(microseconds=1)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.passed = handle.getValueState("passed", "request_id string, micros long")
+        self.waiting = handle.getListState("waiting", "micros long, request_id string")
+
+    def wake(self, micros: int) -> None:
+        """Have the timer go off once the watermark is at ``micros`` or later."""
+        self.handle.registerTimer(-(-micros // 1000))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        last = self.passed.get()[1] if self.passed.exists() else None
+        # What passed is final, so a request that it blocks need not wait.
+        new = [(r.micros, r.request_id) for r in rows if last is None or not last <= r.micros < last + self.period]
+        if new:
+            self.waiting.appendList(new)
+            self.wake(min(new)[0])
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        now = timerValues.getCurrentWatermarkInMs() * 1000
+        last = self.passed.get()[1] if self.passed.exists() else None
+        left = []
+        for micros, request_id in sorted(map(tuple, self.waiting.get())) if self.waiting.exists() else ():
+            if micros > now:
+                left.append((micros, request_id))
+            elif last is None or micros >= last + self.period:
+                last = micros
+                self.passed.update((request_id, micros))
+                yield Row(request_id=request_id, idem_key=key[0], endpoint=key[1], micros=micros)
+        self.waiting.clear()
+        if left:
+            self.waiting.put(left)
+            self.wake(left[0][0])
+        if last is not None and last + self.period <= now:
+            self.passed.clear()
+        elif last is not None:
+            self.wake(last + self.period)
+
+
+def request_dedup_stream(requests: DataFrame, work_dir: str, retention_hours: int = RETENTION_HOURS) -> DataFrame:
+    """Runs a stream of requests to the end of what is available. Returns every request that has
+    passed, and those still waiting that will pass if nothing earlier arrives."""
+    spark = requests.sparkSession
+    valid = (requests.filter(~invalid_key(F.col("idem_key"))).select("request_id", *KEYS, "ts")
+             .withWatermark("ts", f"{retention_hours} hours").withColumn("micros", F.unix_micros("ts")))
+    passed = append_to_end(
+        valid.groupBy(*KEYS).transformWithState(OnePerPeriod(retention_hours), _PASSED, "append", "eventtime")
+        .select("request_id", *KEYS, F.timestamp_micros("micros").alias("ts")), work_dir, "passed")
+    kept = [kept_state(spark, work_dir, "passed", variable).select("key.*", f"{column}.*")
+            .select("request_id", *KEYS, F.timestamp_micros("micros").alias("ts"))
+            for variable, column in (("passed", "value"), ("waiting", "list_element"))]
+    ahead = request_dedup(kept[0].unionByName(kept[1]), retention_hours)
+    return passed.unionByName(ahead.join(kept[0].select("request_id"), "request_id", "left_anti"))

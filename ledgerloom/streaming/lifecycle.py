@@ -1,34 +1,43 @@
-"""Payment commands applied as they arrive, with each payment's state kept between
-micro-batches, and the domain events of accepted state changes.
-
-Each micro-batch joins the party checks and folds each payment's new commands (ts,
-then command id) starting from the state its earlier commands left, with the same
-fold as the batch replay. A payment's state also remembers the command ids it has
-seen, so a copy of a command arriving later is applied once without scanning past
-verdicts. The micro-batch's verdicts, the new states of the payments it touched, and
-its events are written to ``verdicts/epoch=N``, ``states/epoch=N`` and
-``events/epoch=N``; every ``SNAPSHOT_EVERY`` epochs the state changes are folded
-into ``snapshots/epoch=N``, so a micro-batch reads one snapshot and a few changes.
-State is read from earlier epochs only, so a replayed micro-batch recomputes exactly
-the same output. Commands must arrive in ts order per payment, as they do from the
-command log.
+"""Payment commands applied as they arrive, and the events of accepted state changes.
+
+Spark's state store holds the state of every payment and the ids of the commands it has seen, so
+a command that arrives again is applied once. Commands must arrive in ts order, as they do from
+the command log; those of one micro-batch are put in order here.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
+from datetime import timedelta
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from ledgerloom import catalog
 from ledgerloom.operators import lifecycle
-from ledgerloom.streaming.common import epoch_path, epochs, read_epochs, run_to_end, write_epoch
+from ledgerloom.streaming.stateful import append_to_end
 
 EVENT_COLUMNS = ["command_id", "payment_id", "event_type", "status", "occurred_at"]
 
 _EVENT_TYPES = {"CAPTURE": "PaymentCaptured", "REVERSE": "PaymentReversed",
                 "REFUND": "PaymentRefunded"}
 
+#: Statuses in which a command that needs no amount is accepted, and the status it leads to.
+_MOVES = {
+    "REVERSE": (("AUTHORIZED", "CAPTURED"), "REVERSED"),
+    "EXPIRE": (("AUTHORIZED",), "EXPIRED"),
+    "CLEAR": (("CAPTURED",), "CLEARED"),
+    "SETTLE": (("CLEARED",), "SETTLED"),
+    "FAIL": (lifecycle.PRE_SETTLEMENT, "FAILED"),
+}
+
+_STATE = ("status string, currency string, authorized decimal(18,4), captured decimal(18,4), "
+          "refunded decimal(18,4), hold_end long")
+_VERDICTS = ("command_id string, payment_id string, command string, micros long, status_before string, "
+             "status_after string, verdict string, reason string")
+
 
 def payment_events(verdicts: DataFrame) -> DataFrame:
     """One event per accepted command (a declined authorization included)."""
@@ -43,93 +52,86 @@ def payment_events(verdicts: DataFrame) -> DataFrame:
                     F.col("status_after").alias("status"), F.col("ts").alias("occurred_at")))
 
 
-SNAPSHOT_EVERY = 10
-
-
-def _snapshot_root(work_dir: str) -> str:
-    return os.path.join(work_dir, "snapshots")
-
-
-def _prior_states(spark: SparkSession, work_dir: str, epoch: int) -> DataFrame | None:
-    """Latest state per payment before ``epoch``: the newest snapshot before it plus the
-    state changes of the epochs after that snapshot."""
-    snaps = [e for e in epochs(spark, _snapshot_root(work_dir)) if e < epoch]
-    base = spark.read.parquet(epoch_path(_snapshot_root(work_dir), snaps[-1])) if snaps else None
-    deltas = [e for e in epochs(spark, os.path.join(work_dir, "states"))
-              if e < epoch and (not snaps or e > snaps[-1])]
-    parts = ([base] if base is not None else []) + [
-        spark.read.parquet(epoch_path(os.path.join(work_dir, "states"), e)) for e in deltas]
-    if not parts:
-        return None
-    log = parts[0]
-    for part in parts[1:]:
-        log = log.unionByName(part)
-    fields = lifecycle.STATE_FIELDS + ["applied"]
-    latest = log.groupBy("payment_id").agg(F.max_by(F.struct(*fields), F.col("_epoch")).alias("s"))
-    return latest.select("payment_id", *[F.col(f"s.{f}").alias(f) for f in fields])
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, work_dir: str,
-                cards: DataFrame, merchants: DataFrame, terminals: DataFrame) -> None:
-    state_root = os.path.join(work_dir, "states")
-    commands = lifecycle.distinct_commands(batch)
-    prior = _prior_states(spark, work_dir, epoch)
-    if prior is not None:
-        touched = commands.select(F.col("payment_id").alias("_p")).distinct()
-        prior = prior.join(touched, prior["payment_id"] == touched["_p"], "left_semi")
-        # A command id applied earlier (a copy arriving again) is applied once: each
-        # payment's state remembers the command ids it has seen.
-        seen = prior.select(F.col("payment_id").alias("_sp"), F.col("applied").alias("_seen"))
-        commands = (commands.join(seen, commands["payment_id"] == seen["_sp"], "left")
-                    .filter(~F.coalesce(F.array_contains("_seen", F.col("command_id")), F.lit(False)))
-                    .drop("_sp", "_seen"))
+class PaymentReplay(StatefulProcessor):
+    """Applies the commands of one payment to the state that earlier ones left."""
+
+    def __init__(self, hold_days: int) -> None:
+        self.hold = timedelta(days=hold_days) // timedelta(microseconds=1)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("state", _STATE)
+        self.seen = handle.getMapState("seen", "command_id string", "at long")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        state = Row(*_NAMES)(*self.state.get()) if self.state.exists() else None
+        for command in sorted(rows, key=lambda c: (c.micros, c.command_id)):
+            if self.seen.containsKey((command.command_id,)):
+                continue
+            self.seen.updateValue((command.command_id,), (command.micros,))
+            before = state and state.status
+            state, verdict, reason = self.applied(state, command)
+            yield Row(command_id=command.command_id, payment_id=key[0], command=command.command, micros=command.micros,
+                      status_before=before, status_after=state and state.status, verdict=verdict, reason=reason)
+        if state:
+            self.state.update(tuple(state))
+
+    def applied(self, state: Row | None, c: Row) -> tuple[Row | None, str, str | None]:
+        """The state after a command, the verdict on it and the reason of a refusal."""
+        if state is None:
+            if c.command != "AUTHORIZE":
+                return None, "REFUSED", "UNKNOWN_PAYMENT"
+            if c.reject_reason:
+                return None, "REJECTED", c.reject_reason
+            born = dict.fromkeys(_NAMES) | {"currency": c.currency, "refunded": Decimal(0), "status": "DECLINED"}
+            if not c.decline_cause:
+                born |= {"status": "AUTHORIZED", "authorized": c.amount, "hold_end": c.micros + self.hold}
+            return Row(**born), "ACCEPTED", c.decline_cause
+        reason, changes = self.outcome(state, c)
+        return (state, "REFUSED", reason) if reason else (Row(**state.asDict() | changes), "ACCEPTED", None)
+
+    @staticmethod
+    def outcome(state: Row, c: Row) -> tuple[str | None, dict]:
+        """Why an existing payment refuses a command, or else what the command changes."""
+        if c.command == "AUTHORIZE":
+            return "PAYMENT_EXISTS", {}
+        if c.command in _MOVES:
+            allowed, status = _MOVES[c.command]
+            return (None, {"status": status}) if state.status in allowed else ("ILLEGAL_TRANSITION", {})
+        if c.command not in ("CAPTURE", "REFUND"):
+            return "UNKNOWN_COMMAND", {}
+        capture = c.command == "CAPTURE"
+        amount = state.authorized if capture and c.amount is None else c.amount
+        if state.status != ("AUTHORIZED" if capture else "SETTLED"):
+            return "ILLEGAL_TRANSITION", {}
+        if capture and c.micros > state.hold_end:
+            return "HOLD_EXPIRED", {}
+        if c.currency != state.currency and not (capture and c.currency is None):
+            return "CURRENCY_MISMATCH", {}
+        if amount is None or amount <= 0:
+            return "NON_POSITIVE_AMOUNT", {}
+        if capture:
+            over = state.authorized is not None and amount > state.authorized
+            return ("EXCEEDS_AUTHORIZED", {}) if over else (None, {"status": "CAPTURED", "captured": amount})
+        total = state.refunded + amount
+        if total > state.captured:
+            return "EXCEEDS_CAPTURED", {}
+        return None, {"refunded": total, "status": "REFUNDED" if total == state.captured else "SETTLED"}
+
+
+_NAMES = [field.split()[0] for field in _STATE.replace("(18,4)", "").split(", ")]
+
+
+def payment_lifecycle_stream(commands: DataFrame, cards: DataFrame, merchants: DataFrame, terminals: DataFrame,
+                             work_dir: str, hold_days: int = catalog.AUTHORIZATION_HOLD_DAYS) -> DataFrame:
+    """Runs a stream of commands to the end of what is available; returns all verdicts so far."""
     facts = lifecycle.authorization_facts(commands, cards, merchants, terminals)
-    replayed = lifecycle.replay_payments(facts, prior=prior)
-    staged = os.path.join(work_dir, "staging", str(epoch))
-    replayed.write.mode("overwrite").parquet(staged)
-    replayed = spark.read.parquet(staged)
-    verdicts = lifecycle.verdict_rows(replayed)
-    write_epoch(verdicts, os.path.join(work_dir, "verdicts"), epoch)
-    new_ids = verdicts.groupBy(F.col("payment_id").alias("_np")).agg(
-        F.collect_list("command_id").alias("_new"))
-    states = lifecycle.state_rows(replayed)
-    if prior is not None:
-        old = prior.select(F.col("payment_id").alias("_op"), F.col("applied").alias("_old"))
-        states = states.join(old, states["payment_id"] == old["_op"], "left")
-    else:
-        states = states.withColumn("_old", F.lit(None).cast("array<string>"))
-    states = (states.join(new_ids, states["payment_id"] == new_ids["_np"], "left")
-              .select("payment_id", *lifecycle.STATE_FIELDS,
-                      F.concat(F.coalesce("_old", F.array().cast("array<string>")),
-                               F.coalesce("_new", F.array().cast("array<string>"))).alias("applied"),
-                      F.lit(epoch).alias("_epoch")))
-    write_epoch(states, state_root, epoch)
-    write_epoch(payment_events(verdicts), os.path.join(work_dir, "events"), epoch)
-    snaps = [e for e in epochs(spark, _snapshot_root(work_dir)) if e < epoch]
-    if epoch - (snaps[-1] if snaps else -1) >= SNAPSHOT_EVERY:
-        # Fold the state changes since the last snapshot into a new one, so later
-        # micro-batches read one snapshot and a few changes.
-        full = _prior_states(spark, work_dir, epoch + 1)
-        write_epoch(full.withColumn("_epoch", F.lit(epoch)), _snapshot_root(work_dir), epoch)
-
-
-def payment_lifecycle_stream(spark: SparkSession, commands: DataFrame, cards: DataFrame,
-                             merchants: DataFrame, terminals: DataFrame,
-                             work_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Run the command stream to the end of what is available; return all verdict
-    rows and the event table."""
-    def each(batch: DataFrame, epoch: int) -> None:
-        if not batch.isEmpty():
-            apply_batch(batch.sparkSession, batch, epoch, work_dir, cards, merchants, terminals)
-
-    query = (commands.writeStream.foreachBatch(each)
-             .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    verdicts = read_epochs(spark, os.path.join(work_dir, "verdicts"))
-    events = read_epochs(spark, os.path.join(work_dir, "events"))
-    if verdicts is None:
-        empty = lifecycle.verdict_rows(lifecycle.replay_payments(lifecycle.authorization_facts(
-            spark.createDataFrame([], commands.schema), cards, merchants, terminals)))
-        return empty, payment_events(empty)
-    return verdicts, events
+    verdicts = (facts.select("payment_id", "command_id", "command", F.unix_micros("ts").alias("micros"), "amount",
+                             "currency", "reject_reason", "decline_cause")
+                .groupBy("payment_id").transformWithState(PaymentReplay(hold_days), _VERDICTS, "append", "none"))
+    return append_to_end(verdicts.withColumn("ts", F.timestamp_micros("micros")).select(*lifecycle.VERDICT_COLUMNS),
+                         work_dir, "verdicts")
+
+
+def payment_event_stream(verdicts: DataFrame, work_dir: str) -> DataFrame:
+    """Appends the event of every accepted command in a stream of verdicts; returns all events so far."""
+    return append_to_end(payment_events(verdicts), work_dir, "events")

@@ -7,6 +7,7 @@ runs, the rest land, and the stream resumes from its checkpoint."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -17,8 +18,9 @@ from ledgerloom.operators import validation as V
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming.common import folder_stream
 from ledgerloom.streaming.dedup import request_dedup_stream
-from ledgerloom.streaming.lifecycle import payment_events, payment_lifecycle_stream
+from ledgerloom.streaming.lifecycle import payment_event_stream, payment_events, payment_lifecycle_stream
 from ledgerloom.streaming.revenue import merchant_revenue_stream
+from ledgerloom.streaming.stateful import kept_state
 
 
 def _cut(path: str, order: str, pieces: int) -> list:
@@ -53,39 +55,56 @@ def test_revenue_stream_equals_batch_mart(spark, sf0001, scratch):
     _same(streamed.withColumn("source_files", flat), batch.withColumn("source_files", flat))
 
 
-def test_lifecycle_stream_equals_batch_replay(spark, sf0001, scratch, monkeypatch):
-    from ledgerloom.streaming import lifecycle as stream_lifecycle
-
-    monkeypatch.setattr(stream_lifecycle, "SNAPSHOT_EVERY", 2)
+def test_lifecycle_stream_equals_batch_replay(spark, sf0001, scratch):
     src = os.path.join(sf0001, "payment_commands.parquet")
-    chunks = _cut(src, "ts", 5)
+    chunks = _cut(src, "ts", 4)
     landing, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
     like = spark.read.parquet(src)
     tables = [read_table(spark, sf0001, n) for n in ("cards", "merchants", "terminals")]
+    batch = lifecycle.verdict_rows(lifecycle.payment_lifecycle(like, *tables)).select(*lifecycle.VERDICT_COLUMNS)
+
+    def run():
+        return payment_lifecycle_stream(folder_stream(spark, landing, like, 1), *tables, work)
+
+    def events(verdicts):
+        return payment_event_stream(folder_stream(spark, os.path.join(work, "verdicts"), verdicts), work)
+
     _land(chunks[:2], landing, 0)
-    payment_lifecycle_stream(spark, folder_stream(spark, landing, like, 1), *tables, work)
+    events(run())
     _land(chunks[2:], landing, 2)
-    verdicts, events = payment_lifecycle_stream(spark, folder_stream(spark, landing, like, 1),
-                                                *tables, work)
-    batch = lifecycle.verdict_rows(lifecycle.payment_lifecycle(like, *tables))
-    _same(verdicts.select(*lifecycle.VERDICT_COLUMNS), batch.select(*lifecycle.VERDICT_COLUMNS))
-    _same(events, payment_events(batch))
-    assert events.groupBy("command_id").count().filter("count > 1").count() == 0
-    assert os.path.isdir(os.path.join(work, "snapshots"))
     # The first file lands again under a new name: its commands were applied already.
     _land(chunks[:1], landing, 100)
-    again, _ = payment_lifecycle_stream(spark, folder_stream(spark, landing, like, 1), *tables, work)
-    _same(again.select(*lifecycle.VERDICT_COLUMNS), batch.select(*lifecycle.VERDICT_COLUMNS))
+    verdicts = run()
+    _same(verdicts, batch)
+    _same(events(verdicts), payment_events(batch))
 
 
 def test_dedup_stream_equals_batch(spark, sf0001, scratch):
     src = os.path.join(sf0001, "api_requests.parquet")
-    chunks = _cut(src, "ts", 4)
+    chunks = _cut(src, "ts", 5)
+    chunks[1], chunks[2] = chunks[2], chunks[1]  # arrive late, but within the retention period of one another
     landing, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
     like = spark.read.parquet(src)
-    _land(chunks[:2], landing, 0)
-    request_dedup_stream(spark, folder_stream(spark, landing, like, 1), work)
-    _land(chunks[2:], landing, 2)
-    streamed = request_dedup_stream(spark, folder_stream(spark, landing, like, 1), work)
-    _same(streamed.select("request_id", "idem_key", "endpoint", "ts"),
-          requests.request_dedup(like))
+    _land(chunks[:3], landing, 0)
+    request_dedup_stream(folder_stream(spark, landing, like, 1), work, 400)
+    _land(chunks[3:], landing, 3)
+    streamed = request_dedup_stream(folder_stream(spark, landing, like, 1), work, 400)
+    _same(streamed.select("request_id", "idem_key", "endpoint", "ts"), requests.request_dedup(like, 400))
+
+
+def test_dedup_state_is_gone_after_the_retention_period(spark, scratch):
+    # Requests made up for this test.
+    landing, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+
+    def run(*rows):
+        df = spark.createDataFrame([(i, k, "POST /payments", datetime(2026, 9, day, hour)) for i, k, day, hour in rows],
+                                   "request_id string, idem_key string, endpoint string, ts timestamp")
+        df.coalesce(1).write.mode("append").parquet(landing)
+        return {r.request_id for r in request_dedup_stream(folder_stream(spark, landing, df), work).collect()}
+
+    assert run(("a1", "a", 1, 1), ("a2", "a", 1, 2), ("b1", "b", 1, 1)) == {"a1", "b1"}
+    assert run(("a3", "a", 2, 0), ("c1", "c", 3, 0), ("a4", "a", 2, 1)) == {"a1", "b1", "c1", "a4"}
+    assert run(("c2", "c", 9, 0)) == {"a1", "b1", "c1", "a4", "c2"}
+    for variable in ("passed", "waiting"):
+        held = kept_state(spark, work, "passed", variable).select("key.idem_key").distinct().collect()
+        assert {r.idem_key for r in held} <= {"c"}
