@@ -55,14 +55,15 @@ class Upserted:
 
 def upsert(spark: SparkSession, incoming: DataFrame, table_path: str, key: str,
            columns: list[str], resolve: Callable[[DataFrame], DataFrame],
-           staging_root: str) -> Upserted:
+           staging_root: str, run: str | None = None) -> Upserted:
     """Upsert ``incoming`` rows into the table at ``table_path``.
 
     ``resolve`` turns the stored and incoming rows of the touched keys into the rows
-    to keep (one per key). A missing table is created."""
-    stage = os.path.join(staging_root, uuid.uuid4().hex)
+    to keep (one per key). A missing table is created. An upsert that is repeated under
+    the same ``run`` name reports what the table held before its first attempt."""
+    stage = os.path.join(staging_root, run or uuid.uuid4().hex)
     incoming_path = os.path.join(stage, "incoming")
-    incoming.select(*columns).write.parquet(incoming_path)
+    incoming.select(*columns).write.mode("overwrite").parquet(incoming_path)
     new = spark.read.schema(incoming.select(*columns).schema).parquet(incoming_path)
     stored = StructType([*new.schema, StructField(PART, DateType())])  # a table without rows has no files to tell
     keys = new.select(F.col(key).alias("_k"), id_day(F.col(key)).alias("_p")).distinct()
@@ -76,10 +77,11 @@ def upsert(spark: SparkSession, incoming: DataFrame, table_path: str, key: str,
         before = new.limit(0)
         untouched = new.limit(0)
     before_path = os.path.join(stage, "before")
-    before.write.parquet(before_path)
+    if not table_exists(spark, os.path.join(before_path, "_SUCCESS")):
+        before.write.mode("overwrite").parquet(before_path)
     before = spark.read.schema(new.schema).parquet(before_path)
     after_path = os.path.join(stage, "after")
-    resolve(before.unionByName(new)).select(*columns).write.parquet(after_path)
+    resolve(before.unionByName(new)).select(*columns).write.mode("overwrite").parquet(after_path)
     after = spark.read.schema(new.schema).parquet(after_path)
     staged = os.path.join(stage, "partitions")
     write_partitions(untouched.unionByName(after), staged, key, columns)

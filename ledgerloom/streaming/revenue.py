@@ -6,7 +6,8 @@ earlier one under the validated-table survivor order). Mart rows are recomputed
 only for the (merchant, date, currency, batch) groups the micro-batch touched,
 before or after the upsert, and the rest of the mart is carried over. Because the
 survivor order is total, the final mart equals the batch mart whatever the
-micro-batch boundaries.
+micro-batch boundaries. A micro-batch that is run again after a stop finds the groups of
+its records as they were before the first attempt.
 
 Layout below ``work_dir``: ``clearing`` (keyed table), ``mart/epoch=N`` (the whole
 mart after epoch N), ``staging`` and the stream ``checkpoint``.
@@ -49,7 +50,7 @@ def update_mart(spark: SparkSession, batch: DataFrame, epoch: int, work_dir: str
     mart_root = os.path.join(work_dir, "mart")
     parts = V.silver_parts(batch, DATASET)
     changed = keyed.upsert(spark, parts.clean, table, KEY, COLUMNS, _keep,
-                           os.path.join(work_dir, "staging"))
+                           os.path.join(work_dir, "staging"), run=f"epoch={epoch}")
     groups = changed.before.select(*GROUP).unionByName(changed.after.select(*GROUP)).distinct()
     current = keyed.read_keyed(spark, table, COLUMNS)
     dates = groups.select("business_date").distinct()

@@ -11,6 +11,7 @@ from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import lifecycle, marts, requests
@@ -55,6 +56,35 @@ def test_revenue_stream_equals_batch_mart(spark, sf0001, scratch):
     _same(streamed.withColumn("source_files", flat), batch.withColumn("source_files", flat))
 
 
+def test_revenue_stream_stopped_between_table_and_mart(spark, scratch, monkeypatch):
+    # Two versions of a made-up record; the later one moves it to another merchant.
+    from ledgerloom.streaming import revenue
+
+    landing, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    row = {"clearing_record_id": "r1", "gross_amount": "100", "interchange_fee": "2", "scheme_fee": "1",
+           "acquirer_margin": "1", "net_to_merchant": "96", "currency": "JPY", "transaction_type": "PURCHASE",
+           "business_date": "2026-09-14", "batch_id": "B20260914001", "source_file": "f1"}
+
+    def run(merchant, hour):
+        columns = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "clearing_feed.parquet")).schema
+        version = row | {"merchant_id": merchant, "ingested_at": datetime(2026, 9, 15, hour)}
+        df = spark.createDataFrame([tuple(version.get(c) for c in columns.names)], columns)
+        df.coalesce(1).write.mode("append").parquet(landing)
+        return resume(df)
+
+    def resume(df):
+        return {r.merchant_id: r.transaction_count
+                for r in merchant_revenue_stream(spark, folder_stream(spark, landing, df), work).collect()}
+
+    assert run("m1", 1) == {"m1": 1}
+    write = revenue.write_epoch
+    monkeypatch.setattr(revenue, "write_epoch", lambda *_: 1 / 0)
+    with pytest.raises(Exception, match="ZeroDivision"):
+        run("m2", 2)
+    monkeypatch.setattr(revenue, "write_epoch", write)
+    assert resume(spark.read.parquet(landing)) == {"m2": 1}
+
+
 def test_lifecycle_stream_equals_batch_replay(spark, sf0001, scratch):
     src = os.path.join(sf0001, "payment_commands.parquet")
     chunks = _cut(src, "ts", 4)
