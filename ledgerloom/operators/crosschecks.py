@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom import catalog
 from ledgerloom.functions.text import SUM_TYPE, parse_timestamp
+from ledgerloom.operators.validation import REASON
 
 POSTED_ACTIONS = ("CAPTURE", "REVERSAL", "REFUND")
 #: Payments in these states may have captured money that has not cleared.
@@ -103,3 +105,18 @@ def correlation_trace(payment_feed: DataFrame, ledger_feed: DataFrame, clearing_
     order = Window.partitionBy("correlation_id").orderBy(
         *[F.asc_nulls_last(c) for c in ("at", "source", "record_id", "detail")])
     return found.select("correlation_id", F.row_number().over(order).alias("seq"), "at", "source", "record_id", "detail")
+
+
+def quarantine_backlog(tagged: DataFrame, dataset: str) -> DataFrame:
+    """Records of a feed whose newest rows were rejected, so that the validated table lacks them
+    (MISSING) or shows an older state (OUTDATED). ``tagged`` has the feed's validated rows with reasons."""
+    loads = (tagged.groupBy(F.col(catalog.FEED_COLUMNS[dataset][0]).alias("record_id"), "ingested_at", F.col(REASON).alias("reason"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    valid = F.max(F.when(F.col("reason").isNull(), F.col("ingested_at"))).over(Window.partitionBy("record_id"))
+    return (loads.withColumn("valid", valid)
+            .filter(F.col("reason").isNotNull() & (F.col("valid").isNull() | (F.col("ingested_at") > F.col("valid"))))
+            .groupBy("record_id").agg(
+                F.when(F.max("valid").isNull(), "MISSING").otherwise("OUTDATED").alias("problem"), F.sum("n").alias("open_rows"),
+                F.array_sort(F.collect_set("reason")).alias("reasons"), F.min("ingested_at").alias("first_open_at"),
+                F.max("ingested_at").alias("last_open_at"))
+            .select(F.lit(dataset).alias("dataset"), "*"))

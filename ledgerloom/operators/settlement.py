@@ -278,3 +278,34 @@ def post_journals(silver_ledger: DataFrame) -> DataFrame:
                .when(F.col("_unbalanced"), "UNBALANCED")
                .otherwise("ACCEPTED"))
     return out.select("journal_id", "legs", verdict.alias("verdict"))
+
+
+SHARES = ("interchange_fee", "scheme_fee", "acquirer_margin", "net_to_merchant")
+
+
+def fee_audit(silver_clearing: DataFrame, **rates: str) -> DataFrame:
+    """Every share of a clearing record that differs from the fee schedule, or is missing. ``rates``
+    replace those of the schedule (see ``fee_split_columns``)."""
+    gross = F.col("gross_amount")
+    expected = fee_split_columns(F.abs(gross), "currency", **rates)
+    shares = F.array(*(F.struct(F.lit(name).alias("share"), F.col(name).alias("charged"),
+                                F.when(gross < 0, -expected[name]).otherwise(expected[name]).cast(MONEY_TYPE).alias("expected"))
+                       for name in SHARES))
+    zero = F.lit(0).cast(MONEY_TYPE)
+    return (silver_clearing.filter(gross.isNotNull() & F.col("currency").isNotNull())
+            .select("clearing_record_id", "currency", F.inline(shares))
+            .filter(~F.col("charged").eqNullSafe(F.col("expected")))
+            .select("clearing_record_id", "share", "currency", "charged", "expected",
+                    (F.coalesce("charged", zero) - F.col("expected")).cast(MONEY_TYPE).alias("difference")))
+
+
+def settlement_journals(silver_settlement: DataFrame) -> DataFrame:
+    """Two balanced legs for each executed line of an issuer or acquirer: what it paid or was paid
+    discharges its account. The network's fee stays in the clearing account."""
+    net = F.col("net_amount")
+    own = F.when(F.col("participant_type") == "ISSUER", "DUE_FROM_ISSUER").otherwise("DUE_TO_ACQUIRER")
+    legs = F.array(*(F.struct(account.alias("account_code"), F.when(net > 0, paid).otherwise(received).alias("direction"))
+                     for account, paid, received in ((F.lit("SETTLEMENT_CLEARING"), "DEBIT", "CREDIT"), (own, "CREDIT", "DEBIT"))))
+    return (silver_settlement.filter((F.col("status") == "EXECUTED") & F.col("participant_type").isin("ISSUER", "ACQUIRER") & (net != 0))
+            .select("settlement_id", "participant_id", "business_date", "currency", "batch_id", F.inline(legs),
+                    F.abs(net).cast(MONEY_TYPE).alias("amount")))

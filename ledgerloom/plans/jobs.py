@@ -7,7 +7,9 @@ below the session's shared checkpoint folder; see ``ledgerloom.session``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ from ledgerloom.functions.calendar import before_cutoff, business_date, day_boun
 from ledgerloom.functions.text import SUM_TYPE
 from ledgerloom.operators import audits, crosschecks, lifecycle, marts, parties, requests, settlement
 from ledgerloom.operators import validation as V
+from ledgerloom.operators.custom_rules import STRICT, Rule, rejected_by_rules
 from ledgerloom.sources import landing, landing_text
-from ledgerloom.sources.export import payment_lines
+from ledgerloom.sources.export import payment_lines, write_feed_files
 from ledgerloom.sources.tables import read_table
 
 
@@ -106,6 +109,27 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def silver_build(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                 datasets: Sequence[str] = catalog.DATASETS) -> DataFrame:
+    """Writes the validated table and the quarantine of some or all feeds below ``warehouse`` (or a
+    new folder) and reports what became of every row."""
+    from ledgerloom.plans.layers import build_layers
+    from ledgerloom.session import new_work_dir
+
+    return build_layers(spark, Inputs(spark, data_dir).feeds(), warehouse or new_work_dir(spark, "warehouse"), datasets)
+
+
+def custom_rule_validation(spark: SparkSession, data_dir: str, rules: Iterable[Rule] = STRICT) -> DataFrame:
+    """Rows that pass the standard rules and fail the caller's, by default a stricter set."""
+    return rejected_by_rules(Inputs(spark, data_dir).feeds(), rules)
+
+
+def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose latest news sits in quarantine."""
+    i = Inputs(spark, data_dir)
+    return reduce(DataFrame.unionByName, (crosschecks.quarantine_backlog(i.parts(ds).tagged, ds) for ds in catalog.DATASETS))
+
+
 def journal_balance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journals whose validated legs do not balance; empty means the ledger may load."""
     return V.journal_balance_gate(Inputs(spark, data_dir).silver("ledger_entries"))
@@ -215,6 +239,26 @@ def clearing_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.clearing_journals(Inputs(spark, data_dir).silver("clearing"))
 
 
+def fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of clearing records that were charged otherwise than the fee schedule says."""
+    return settlement.fee_audit(Inputs(spark, data_dir).silver("clearing"))
+
+
+def settlement_journals(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Journals of the executed settlement lines, appended to those in ``ledger_dir`` (or a new
+    folder). A line that was posted by an earlier run is not posted again."""
+    from ledgerloom.session import new_work_dir
+    from ledgerloom.sources.keyed import table_exists
+
+    ledger_dir = ledger_dir or new_work_dir(spark, "settlement-journals")
+    legs = settlement.settlement_journals(Inputs(spark, data_dir).silver("settlement"))
+    new = legs
+    if table_exists(spark, ledger_dir):
+        new = legs.join(spark.read.schema(legs.schema).parquet(ledger_dir).select("settlement_id").distinct(), "settlement_id", "left_anti")
+    new.select(legs.columns).write.mode("append").parquet(ledger_dir)
+    return spark.read.schema(legs.schema).parquet(ledger_dir)
+
+
 def net_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.net_settlement(Inputs(spark, data_dir).silver("clearing"))
 
@@ -459,9 +503,16 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.load_history(Inputs(spark, data_dir).feeds())
 
 
-def contract_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract CSV line and file name of every validated payment."""
-    return payment_lines(Inputs(spark, data_dir).silver("payments"))
+def contract_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the validated payments as contract CSV files into ``out_dir`` (or a new folder), and
+    returns the line and file name of every payment."""
+    from ledgerloom.session import new_work_dir
+
+    work = new_work_dir(spark, "export")
+    payment_lines(Inputs(spark, data_dir).silver("payments")).write.parquet(f"{work}/lines")
+    lines = spark.read.parquet(f"{work}/lines")
+    write_feed_files(spark, lines, out_dir or f"{work}/files")
+    return lines
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,13 +525,14 @@ def landing_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_text.landing_file_records(Inputs(spark, data_dir).table("landing_files")).drop("landed_at")
 
 
-def landing_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly job over a folder of landed files, into a fresh warehouse; returns the
-    reconciliation mart. Raises, naming journals, when the ledger does not balance."""
+def landing_folder_run(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The nightly job over a folder of landed files; returns the reconciliation mart. Files that
+    are already in ``warehouse`` are not loaded again; without one, a new folder is used. Raises,
+    naming journals, when the ledger does not balance."""
     from ledgerloom.plans.nightly import run_nightly
     from ledgerloom.session import new_work_dir
 
-    warehouse = new_work_dir(spark, "landing-folder")
+    warehouse = warehouse or new_work_dir(spark, "landing-folder")
     feeds = landing_text.landed_feeds(Inputs(spark, data_dir).table("landing_files"))
     run_nightly(spark, feeds, warehouse, None, raise_on_failure=True)
     return spark.read.parquet(f"{warehouse}/gold/reconciliation")
@@ -623,9 +675,9 @@ def request_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     return run(table_stream(spark, data_dir, "api_requests"), work_dir or new_work_dir(spark, "dedup-stream"))
 
 
-def settlement_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settlement decisions per batch from computed positions and reported lines,
-    recorded in a run log below the session's checkpoint folder."""
+def settlement_run(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Settlement decisions per batch from computed positions and reported lines. The batches in
+    the run log in ``log_dir`` are not executed again; without one, a new log is begun."""
     from datetime import timezone
 
     from ledgerloom.plans.settlement_run import run_settlement
@@ -634,7 +686,7 @@ def settlement_run(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     positions = settlement.net_settlement(i.silver("clearing"))
     return run_settlement(spark, positions, i.silver("settlement"),
-                          new_work_dir(spark, "settlement-run"), datetime.now(timezone.utc))
+                          log_dir or new_work_dir(spark, "settlement-run"), datetime.now(timezone.utc))
 
 
 def bad_load_restore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV files landed as rows: one row holds a file's name and its whole text.
+"""Landed CSV files as rows: one row holds a file's name and its whole text.
 
 Files are cut into records and fields with regular expressions inside Spark, so quoted
 fields may hold commas, quotes and line ends, and each record keeps its place in the file.
@@ -6,7 +6,7 @@ fields may hold commas, quotes and line ends, and each record keeps its place in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import catalog
@@ -17,6 +17,23 @@ _RECORD = r'[^"\n]*+(?:"[^"]*+"[^"\n]*+)*+(?:"[^"]*+\z)?\n?'
 _FIELD = r',([^",]*+(?:"[^"]*+"[^",]*+)*+(?:"[^"]*+\z)?)'
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``(source_file, bytes, landed_at)`` of every file in a folder, with the parts of its name. No
+    file is opened."""
+    files = spark.read.format("binaryFile").load(folder).select(
+        F.regexp_extract("path", "[^/]*$", 0).alias("source_file"), F.col("length").alias("bytes"),
+        F.col("modificationTime").alias("landed_at"))
+    return files.select("*", *(part.alias(name) for name, part in parse_file_name(F.col("source_file")).items()))
+
+
+def folder_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """``(file_name, landed_at, content)`` of every file in a folder; as a stream, of those that are new."""
+    reader = spark.readStream if stream else spark.read
+    return reader.text(folder, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"),
+                                      F.col("_metadata.file_modification_time").alias("landed_at"),
+                                      F.col("value").alias("content"))
+
+
 def header_drift(files: DataFrame) -> DataFrame:
     """How the header of each of ``files(file_name, content)`` differs from its dataset's columns."""
     return schema_drift(files.select(F.col("file_name").alias("source_file"),
