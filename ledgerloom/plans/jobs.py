@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom import catalog
 from ledgerloom.functions.calendar import before_cutoff, business_date, day_bounds
 from ledgerloom.functions.text import SUM_TYPE
-from ledgerloom.operators import audits, crosschecks, lifecycle, marts, parties, requests, settlement
+from ledgerloom.operators import audits, crosschecks, lifecycle, marts, parties, record_audits, requests, settlement
 from ledgerloom.operators import validation as V
 from ledgerloom.operators.custom_rules import STRICT, Rule, rejected_by_rules
 from ledgerloom.sources import landing, landing_text
@@ -421,13 +421,13 @@ def party_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audits.payment_constraint_audit(Inputs(spark, data_dir).silver("payments"))
+    """Validated payments that contradict themselves."""
+    return record_audits.payment_audit(Inputs(spark, data_dir).silver("payments"))
 
 
 def operation_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return audits.operation_constraint_audit(i.verdicts(), i.silver("ledger_entries"),
-                                             i.table("api_requests"))
+    return record_audits.operation_audit(i.verdicts(), i.silver("ledger_entries"), i.table("audit_events"), i.table("api_requests"))
 
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
