@@ -2,8 +2,9 @@
 
 1. Every distinct set of word shingles gets a SetSketch. Documents with equal sets are one
    node from here on, so copies cost nothing.
-2. Sets that agree on all registers of one of 48 bands are tied together; connected ties
-   form neighbourhoods in which all similar sets meet.
+2. Sets that agree on all registers of a band meet. Those whose sketches agree often enough for
+   the threshold are tied, so that a passage shared by many texts ties none of them. Connected
+   ties form neighbourhoods in which all similar sets meet.
 3. Each neighbourhood is compared in blocks of bounded size, spread over tasks. A joint
    likelihood estimate from the sketches rules out most pairs; the rest are confirmed on
    their full sets. A block reports a spanning star of what it linked, never its pairs.
@@ -13,6 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from ledgerloom.llm.setsketch import REGISTERS, may_reach, sketch
 from ledgerloom.llm.staging import stage
 
 SHINGLE_WORDS = 5
-BANDS = 48
-BAND_REGISTERS = 6
+BANDS = 88
+BAND_REGISTERS = 8
 #: Bounds of a block: sets, and shingles in all of them (one larger set is a block of its own).
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 300_000
@@ -62,9 +64,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                        F.first("registers").alias("registers")), "nodes")
 
     bands = nodes.select("node", "registers").mapInArrow(_bands, "band long, node long")
-    lowest = (bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("band", "low"))
-    ties = bands.join(lowest, "band").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    shared = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    met = bands.join(shared.select("band"), "band").join(nodes, "node")
+    ties = (_meetings(met.withColumnRenamed("band", "group"))
+            .repartition(*MEETING).sortWithinPartitions(*MEETING)
+            .select(*MEETING, "own", "node", "n_shingles", "registers").mapInArrow(_tied(threshold), "a long, b long"))
     links = _confirmed_links(docs, nodes, connected_components(ties), threshold)
 
     groups = connected_components(links)
@@ -76,22 +80,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
 
+MEETING = ["group", "low", "high"]
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """``members(group, node, n_shingles, registers)`` split into blocks of bounded size. A set meets those
+    of its own block (``low = high``), and those of each other block, once."""
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    sizes = members.groupBy("group").agg(blocks.cast("int").alias("blocks"))
+    members = members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return members.select("node", "group", "n_shingles", "registers", "own",
+                          F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def _confirmed_links(docs: DataFrame, nodes: DataFrame, hoods: DataFrame, threshold: float) -> DataFrame:
     """Links ``(a, b)`` that connect whatever is similar within each neighbourhood."""
-    members = nodes.join(hoods, "node").select("node", "component", "n_shingles", "registers")
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES))
-    sizes = members.groupBy("component").agg(blocks.cast("int").alias("blocks"))
-    members = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    # A set meets those of its own block, and those of each other block, once.
-    meetings = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meetings = stage(meetings.select(
-        "node", "component", "n_shingles", "registers", "own",
-        F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")), "meetings")
+    members = nodes.join(hoods.withColumnRenamed("component", "group"), "node")
+    meetings = stage(_meetings(members.select("group", "node", "n_shingles", "registers")), "meetings")
     # Rows that repeat an id may hold other texts; the node's own has its number of shingles and its sketch.
     texts = docs.join(meetings, F.col("doc_id") == F.col("node"))
-    return (texts.select("component", "low", "high", "own", "node", "n_shingles", "registers", "text")
-            .repartition("component", "low", "high").sortWithinPartitions("component", "low", "high")
-            .mapInArrow(_linked(threshold), "a long, b long"))
+    return (texts.select(*MEETING, "own", "node", "n_shingles", "registers", "text")
+            .repartition(*MEETING).sortWithinPartitions(*MEETING).mapInArrow(_linked(threshold), "a long, b long"))
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -137,26 +147,58 @@ def _bands(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_arrays([pa.array(bands.ravel().view(np.int64)), pa.array(nodes)], ["band", "node"])
 
 
+def _tied(threshold: float) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for meeting, rows in groupby(_rows(batches), lambda row: row[:3]):
+            own, nodes, sizes, registers = zip(*(row[3:] for row in rows), strict=True)
+            yield _edges(likely_links(np.array(own), np.array(nodes), np.array(sizes), np.frombuffer(b"".join(registers), np.uint16)
+                                      .reshape(-1, REGISTERS), threshold, within=meeting[1] == meeting[2]))
+    return run
+
+
 def _linked(threshold: float) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        key, rows = None, []
-        for batch in batches:
-            for *now, own, node, size, registers, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if now != key:
-                    yield _edges(rows, key, threshold)
-                    key, rows = now, []
-                found = shingles(text)
-                if len(found) == size:
-                    rows.append((own, node, np.frombuffer(registers, np.uint16), found))
-        yield _edges(rows, key, threshold)
+        for meeting, rows in groupby(_rows(batches), lambda row: row[:3]):
+            sets = [(own, node, np.frombuffer(registers, np.uint16), found) for *_, own, node, size, registers, text in rows
+                    if len(found := shingles(text)) == size]
+            yield _edges(spanning_links(sets, threshold, within=meeting[1] == meeting[2]))
     return run
 
 
-def _edges(rows: list[tuple], key: list | None, threshold: float) -> pa.RecordBatch:
-    links = spanning_links(rows, threshold, within=key is None or key[1] == key[2])
+def _rows(batches: Batches) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+
+
+def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def likely_links(own: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, registers: np.ndarray, threshold: float,
+                 within: bool = True) -> list[tuple[int, int]]:
+    """Links that connect all sets of a block that may be similar, going by their sketches: two registers agree
+    at least as often as the sets' similarity, so similar sets have fewer in common than ``least`` once in
+    millions of times."""
+    least = REGISTERS * threshold - 5 * (REGISTERS * threshold * (1 - threshold)) ** 0.5
+    order = np.lexsort((nodes, sizes))
+    own, nodes, sizes, registers = own[order], nodes[order], sizes[order], registers[order]
+    ends = np.searchsorted(sizes, sizes / threshold + 1e-9, "right")
+    group = np.arange(len(nodes))
+    for i, end in enumerate(ends):
+        near = np.arange(i + 1, end)
+        near = near[(group[near] != group[i]) & (within | (own[near] != own[i]))]
+        near = near[np.count_nonzero(registers[near] == registers[i], axis=1) >= least]
+        if len(near):
+            group[np.isin(group, group[near])] = group[i]
+    return _stars(nodes, group)
+
+
+def _stars(nodes: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
+    """Every node of a group with the smallest of it."""
+    lowest = np.full(len(nodes), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, group, nodes)
+    return [(int(a), int(b)) for a, b in zip(nodes, lowest[group], strict=True) if a != b]
+
+
 def spanning_links(rows: list[tuple[int, int, np.ndarray, np.ndarray]], threshold: float,
                    within: bool = True) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a block as (larger node, smallest of its group).
@@ -193,6 +235,4 @@ def spanning_links(rows: list[tuple[int, int, np.ndarray, np.ndarray]], threshol
             if both >= threshold * (sizes[i] + sizes[j] - both) - 1e-9:
                 group[group == group[j]] = group[i]
         held[mine] = False
-    lowest = np.full(len(rows), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, group, nodes)
-    return [(int(a), int(b)) for a, b in zip(nodes, lowest[group], strict=True) if a != b]
+    return _stars(nodes, group)

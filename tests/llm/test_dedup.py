@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
+
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.exact_dedup import duplicate_groups
 from ledgerloom.llm.line_dedup import without_common_lines
-from ledgerloom.llm.near_dedup import near_duplicate_groups
+from ledgerloom.llm.near_dedup import BANDS, _bands, likely_links, near_duplicate_groups
+from ledgerloom.llm.setsketch import sketch
 
 
 def test_exact_groups_keep_the_longest_then_the_smallest_id(make_docs):
@@ -71,6 +75,28 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(make_docs):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
 
 
+def _sketched_pairs(count, shared, own):
+    """Sketches of ``count`` pairs of sets with ``shared`` elements in common and ``own`` more in each."""
+    rng = np.random.default_rng(1)
+    sets = [rng.integers(0, 2**63, shared + 2 * own, dtype=np.uint64) for _ in range(count)]
+    return [[sketch(x[:shared + own]) for x in sets], [sketch(np.concatenate([x[:shared], x[shared + own:]])) for x in sets]]
+
+
+def test_pairs_right_at_the_threshold_meet_in_a_band():
+    met = [np.concatenate([b.column("band").to_numpy().reshape(-1, BANDS) for b in _bands([pa.RecordBatch.from_pydict(
+        {"node": range(len(side)), "registers": [r.tobytes() for r in side]})])]) for side in _sketched_pairs(2000, 300, 50)]
+    assert (met[0] == met[1]).any(axis=1).mean() > 0.995
+
+
+def test_a_shared_passage_ties_no_texts():
+    rng = np.random.default_rng(2)
+    passage = rng.integers(0, 2**63, 100, dtype=np.uint64)
+    sets = [np.concatenate([passage, rng.integers(0, 2**63, 100, dtype=np.uint64)]) for _ in range(600)]
+    sets.append(sets[7][:190])
+    links = likely_links(np.zeros(601, int), np.arange(601), np.array([*map(len, sets)]), np.stack([*map(sketch, sets)]), 0.75)
+    assert links == [(600, 7)]
+
+
 def test_empty_tables_and_missing_ids(make_docs):
     for operator in (duplicate_groups, without_common_lines, near_duplicate_groups):
         assert operator(make_docs()).collect() == []
