@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 from ledgerloom.llm.wavelet import WaveletMatrix
 
 SEGMENT_TOKENS = 1 << 18
-CACHED_WORDS = 1_000_000
+#: Words that a worker's cache holds before it starts afresh, and letters of the longest that it keeps.
+CACHED_WORDS, CACHED_LETTERS = 1_000_000, 64
 END_OF_DOCUMENT = 0
 
 #: A blank that always starts a new word: no white space next to it.
@@ -69,22 +70,23 @@ class WordTokens(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
             self.runs.clear()
-        self[word] = ids = self._word(word, " ")
+        ids = self._word(word, " ")
+        if len(word) <= CACHED_LETTERS:
+            self[word] = ids
         return ids
 
     def _word(self, word: str, blank: str) -> bytes:
         if not PLAIN.fullmatch(word):
             return self._library(blank + word)
         first, *rest = PLAIN_RUNS.findall(word)
-        ids = self.runs.get(blank + first) or self._run(blank + first)
-        for run in rest:
-            ids += self.runs.get(run) or self._run(run)
-        return ids
+        return b"".join([self.runs.get(run) or self._run(run) for run in (blank + first, *rest)])
 
     def _run(self, run: str) -> bytes:
         signs = run.replace(" ", "Ġ") if run.isascii() and "\n" not in run else (
             run.encode().decode("latin-1").translate(self.signs))
-        self.runs[run] = ids = array(self.code, [t.id for t in self.model.tokenize(signs)]).tobytes()
+        ids = array(self.code, [t.id for t in self.model.tokenize(signs)]).tobytes()
+        if len(run) <= CACHED_LETTERS:
+            self.runs[run] = ids
         return ids
 
     def _library(self, text: str) -> bytes:

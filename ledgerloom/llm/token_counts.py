@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-#: Words of the broadcast table at most, and words a worker's cache holds before it starts afresh.
+#: Words of the broadcast table at most.
 FREQUENT_WORDS = 4096
-CACHED_WORDS = 2_000_000
+#: Words that a worker's cache holds before it starts afresh, and letters of the longest that it keeps.
+CACHED_WORDS, CACHED_LETTERS = 2_000_000, 64
 
 #: A word with the blanks before it, or the blanks that end a text.
 SPACED_WORD = re.compile(r" +[^ ]*")
@@ -37,7 +38,9 @@ class WordLengths(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
             self.update(self.frequent)
-        self[word] = n = len(self.tokenizer.encode(word))
+        n = len(self.tokenizer.encode(word))
+        if len(word) <= CACHED_LETTERS:
+            self[word] = n
         return n
 
     def count(self, text: str) -> int:

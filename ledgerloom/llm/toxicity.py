@@ -35,9 +35,11 @@ STEM_LETTERS = (4, 5, 6)
 REPORTING = frozenset("said says say wrote writes called calls quote quoted quotes insult insults word term phrase "
                       "reported alleged dit sagte schrieb nannte dijo escribió llamó écrit appelé".split())
 QUOTE_MARKS = "“”«»„"
+#: White space within a line. It is never tried again in another way, so a scan takes one pass.
+BLANKS = r"[^\S\n]*+"
 #: Quotations of any length. Each ends with its paragraph at the latest, and there only if the next one opens anew.
 QUOTED = re.compile("|".join(
-    rf"{a}[^{a}{b}\n]*(?:\n(?!\s*\n)[^{a}{b}\n]*)*(?:{b}|(?=\n\s*\n\s*{a}))" for a, b in ('""', "“”", "«»", "„“")))
+    rf"{a}[^{a}{b}\n]*(?:\n(?!{BLANKS}\n)[^{a}{b}\n]*)*(?:{b}|(?=\n(?={BLANKS}\n)\s*+{a}))" for a, b in ('""', "“”", "«»", "„“")))
 
 #: Lower-cases A-Z and turns everything that no word contains into a blank.
 _AS_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32

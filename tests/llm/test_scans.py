@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontaminate import benchmark_hits
 from ledgerloom.llm.lexicon import Lexicon
 from ledgerloom.llm.license_scan import license_notices
-from ledgerloom.llm.toxicity import ToxicityModel, features, learn_terms, learn_toxicity, toxicity
+from ledgerloom.llm.toxicity import ToxicityModel, features, learn_terms, learn_toxicity, quoted_places, toxicity
 
 
 def _words(text):
@@ -146,6 +147,13 @@ def test_each_find_is_judged_by_its_own_place():
     assert features('5" wide\n\nyou blockhead, 6" wide', lexicon)[0] > 0
 
 
+def test_an_open_quotation_before_a_million_line_ends():
+    started = time.monotonic()
+    assert quoted_places('a "b' + "\n" * 1_000_000) == set()
+    assert quoted_places('"' + "a\n " * 300_000 + '" b') == set(range(300_000))
+    assert time.monotonic() - started < 10
+
+
 def test_telling_words_stay_beside_their_stems(spark):
     rng = random.Random(8)
     family = [f"grobi{end}" for end in ("an", "en", "in", "on", "un", "yn")]

@@ -11,7 +11,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import token_archive as archive
-from ledgerloom.llm.token_counts import token_counts
+from ledgerloom.llm.token_archive import WordTokens
+from ledgerloom.llm.token_counts import WordLengths, token_counts
 from ledgerloom.llm.wavelet import WaveletMatrix
 
 # Texts made up for the test: white space of all kinds, special strings, other scripts.
@@ -61,3 +62,15 @@ def test_wavelet_matrix_answers_as_the_plain_sequence(size):
         assert [matrix.find(token, k) for k in range(len(places))] == places.tolist()
     with pytest.raises(IndexError):
         matrix.find(15, 0)
+
+
+def test_long_words_are_counted_right_and_not_kept():
+    folder = os.environ["TOKENIZER_DIR"]
+    text = " ".join(["ab-" * 200_000, "x" * 5000, "short", "漢字" * 5000])
+    pieces = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+    lengths = WordLengths(pieces, {})
+    assert lengths.count(text) == len(pieces.encode(text)) and max(map(len, lengths)) == 5
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    words = WordTokens(library, "I")
+    assert list(memoryview(words.encode(text)).cast("I")) == library.encode(text, add_special_tokens=False).ids
+    assert max(map(len, [*words, *words.runs])) <= 6
