@@ -3,17 +3,18 @@
 Idempotency is order-dependent (a request only holds a key if it executed). The holders
 of a key form a chain (``ledgerloom.operators.chains``), which is followed without
 collecting any key's history, however many requests the key has. Risk
-rules are sliding-window counts and sums over each card's authorizations, which
-Spark evaluates with range frames over the card's time-ordered requests.
+rules are counts and sums over each card's latest authorizations
+(``ledgerloom.operators.trailing``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import chains
 from ledgerloom.operators.frames import one_per_key
+from ledgerloom.operators.trailing import TrailingSum, with_trailing_sums
 from ledgerloom.functions.calendar import business_date
 from ledgerloom.functions.cards import last_valid_day
 
@@ -113,34 +114,6 @@ def request_dedup(requests: DataFrame, retention_hours: int = RETENTION_HOURS) -
 
 RISK_RULES = ("AMOUNT_CEILING", "CARD_UNUSABLE", "DAILY_LIMIT", "VELOCITY")
 
-HOUR_MICROS = 3_600_000_000
-DAY_MICROS = 24 * HOUR_MICROS
-
-
-def with_trailing_windows(df: DataFrame, bucket_micros: int,
-                          windows: list[tuple[list[str], int, Column, str]]) -> DataFrame:
-    """Add trailing-window aggregates over ``ts``: each window is (keys, width,
-    aggregate, name) and covers the rows of the same keys with ts in
-    (ts - width, ts], equal timestamps included. Widths may not exceed
-    ``bucket_micros``.
-
-    Time is cut into buckets ``bucket_micros`` wide and every row is also copied into
-    the next bucket as a neighbour, so a row's window lies inside its own bucket and
-    windows are computed per (keys, bucket): a key with a very large share of the
-    rows is spread over as many tasks as it has buckets, and the result is exact."""
-    micros = F.unix_micros("ts")
-    base = df.withColumn("_t", micros).withColumn("_b", F.floor(micros / F.lit(bucket_micros))
-                                                  .cast("long"))
-    both = (base.withColumn("_probe", F.lit(True))
-            .unionByName(base.withColumn("_b", F.col("_b") + 1).withColumn("_probe", F.lit(False))))
-    cols = []
-    for keys, width, agg, name in windows:
-        if width > bucket_micros:
-            raise ValueError("a window may not be wider than its bucket")
-        w = Window.partitionBy(*keys, "_b").orderBy("_t").rangeBetween(-width + 1, 0)
-        cols.append(agg.over(w).alias(name))
-    return both.select(*both.columns, *cols).filter(F.col("_probe")).drop("_t", "_b", "_probe")
-
 
 def risk_rules(commands: DataFrame, cards: DataFrame, ceiling: int = 1_000_000,
                velocity_limit: int = 10, daily_limit: int = 2_000_000) -> DataFrame:
@@ -150,12 +123,9 @@ def risk_rules(commands: DataFrame, cards: DataFrame, ceiling: int = 1_000_000,
     the business date. Equal timestamps fall inside the window."""
     auth = one_per_key(commands.filter(F.col("command") == "AUTHORIZE"), ["command_id"]) \
         .select("command_id", "card_id", "amount", "currency", "ts")
-    scored = with_trailing_windows(auth, DAY_MICROS, [
-        (["card_id"], HOUR_MICROS, F.count(F.lit(1)), "_n_hour"),
-        (["card_id", "currency"], DAY_MICROS, F.sum("amount"), "_sum_day")])
-    # The same card is never matched for a missing card id.
-    scored = scored.withColumn("_n_hour", F.when(F.col("card_id").isNotNull(), F.col("_n_hour"))) \
-        .withColumn("_sum_day", F.when(F.col("card_id").isNotNull(), F.col("_sum_day")))
+    scored = with_trailing_sums(auth, [
+        TrailingSum("_n_hour", ("card_id",), 60, F.lit(1)),
+        TrailingSum("_sum_day", ("card_id", "currency"), 24 * 60, F.col("amount"))])
     card = one_per_key(cards.select(F.col("card_id").alias("_cid"), F.col("status").alias("_st"),
                                     last_valid_day("expiry_month", "expiry_year").alias("_last")),
                        ["_cid"])
