@@ -13,6 +13,7 @@ any other key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,10 +87,13 @@ class SilverParts:
     rejected: DataFrame
 
 
-def silver_parts(raw: DataFrame, dataset: str) -> SilverParts:
-    tagged = tag(raw, dataset)
+def silver_parts(raw: DataFrame, dataset: str,
+                 keep: Callable[[DataFrame, str], DataFrame] = lambda df, label: df) -> SilverParts:
+    """``keep`` may store the tagged and the validated rows, given with a label, so that a job that reads
+    several parts validates the feed once."""
+    tagged = keep(tag(raw, dataset), f"tagged-{dataset}")
     clean = conform(tagged.filter(F.col(REASON).isNull()), dataset)
-    silver = survivors(clean, catalog.FEED_KEYS[dataset], silver_columns(dataset))
+    silver = keep(survivors(clean, catalog.FEED_KEYS[dataset], silver_columns(dataset)), f"silver-{dataset}")
     rejected = tagged.filter(F.col(REASON).isNotNull()).select(*raw.columns, REASON)
     return SilverParts(dataset, tagged, clean, silver, rejected)
 

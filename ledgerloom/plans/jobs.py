@@ -8,6 +8,7 @@ below the session's shared checkpoint folder; see ``ledgerloom.session``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import reduce
 
@@ -22,7 +23,7 @@ from ledgerloom.operators import validation as V
 from ledgerloom.operators.custom_rules import STRICT, Rule, rejected_by_rules
 from ledgerloom.sources import landing, landing_text
 from ledgerloom.sources.export import payment_lines, write_feed_files
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, stored
 
 
 class Inputs:
@@ -51,6 +52,13 @@ class Inputs:
             self._parts[dataset] = V.silver_parts(self.feed(dataset), dataset)
         return self._parts[dataset]
 
+    def validated(self) -> Inputs:
+        """With all feeds validated once, side by side, and their rows stored: for jobs that read several layers."""
+        with ThreadPoolExecutor() as pool:
+            parts = pool.map(lambda ds: V.silver_parts(self.feed(ds), ds, stored), catalog.DATASETS)
+            self._parts = dict(zip(catalog.DATASETS, parts, strict=True))
+        return self
+
     def silver(self, dataset: str) -> DataFrame:
         return self.parts(dataset).silver
 
@@ -93,14 +101,13 @@ def silver_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).silver("settlement")
 
 
+def quarantine_of(i: Inputs) -> DataFrame:
+    return reduce(DataFrame.unionByName, map(i.quarantine, catalog.DATASETS))
+
+
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected feed row with reason and source, card numbers removed."""
-    i = Inputs(spark, data_dir)
-    out = None
-    for ds in catalog.DATASETS:
-        q = i.quarantine(ds)
-        out = q if out is None else out.unionByName(q)
-    return out
+    return quarantine_of(Inputs(spark, data_dir))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,18 +170,22 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation_of(Inputs(spark, data_dir))
 
 
-def all_marts(i: Inputs) -> dict[str, DataFrame]:
+def feed_marts(i: Inputs) -> dict[str, DataFrame]:
+    """The marts built from a single feed each, by the feed's name."""
     return {
-        "merchant_revenue": marts.merchant_revenue(i.silver("clearing")),
-        "settlement_positions": marts.settlement_positions(i.silver("settlement")),
-        "ledger_balance": marts.ledger_balance(i.silver("ledger_entries")),
-        "reconciliation": reconciliation_of(i),
+        "clearing": marts.merchant_revenue(i.silver("clearing")),
+        "settlement": marts.settlement_positions(i.silver("settlement")),
+        "ledger_entries": marts.ledger_balance(i.silver("ledger_entries")),
     }
 
 
+MART_NAMES = {"clearing": "merchant_revenue", "settlement": "settlement_positions", "ledger_entries": "ledger_balance"}
+
+
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each of the four marts built in one run."""
-    built = all_marts(Inputs(spark, data_dir))
+    i = Inputs(spark, data_dir).validated()
+    built = {MART_NAMES[ds]: mart for ds, mart in feed_marts(i).items()} | {"reconciliation": reconciliation_of(i)}
     out = None
     for name, df in built.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("mart"), "rows")
@@ -185,10 +196,8 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and exact sums per feed, layer and currency, with ledger debits and
     credits in every layer."""
-    i = Inputs(spark, data_dir)
-    built = all_marts(i)
-    gold = {"clearing": built["merchant_revenue"], "settlement": built["settlement_positions"],
-            "ledger_entries": built["ledger_balance"]}
+    i = Inputs(spark, data_dir).validated()
+    gold = feed_marts(i)
     out = None
     for ds in catalog.DATASETS:
         p = i.parts(ds)
@@ -203,17 +212,16 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the feed marts that don't lead back to a loaded file."""
     i = Inputs(spark, data_dir)
-    built = all_marts(i)
-    feed_of = {"merchant_revenue": "clearing", "settlement_positions": "settlement",
-               "ledger_balance": "ledger_entries"}
-    return marts.lineage_audit({m: built[m] for m in feed_of},
-                               {m: i.feed(ds).select("source_file") for m, ds in feed_of.items()})
+    built = {MART_NAMES[ds]: mart for ds, mart in feed_marts(i).items()}
+    return marts.lineage_audit(built, {MART_NAMES[ds]: i.feed(ds).select("source_file") for ds in MART_NAMES})
 
 
 def gold_drillthrough(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
-    return marts.gold_drillthrough(marts.merchant_revenue(i.silver("clearing")), i.silver("clearing"))
+    """Each revenue row against the validated clearing rows behind it."""
+    clearing = Inputs(spark, data_dir).silver("clearing")
+    return marts.gold_drillthrough(marts.merchant_revenue(clearing), clearing)
 
 
 def top_merchants(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -443,11 +451,12 @@ def uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pan_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+    """Card numbers in validated tables and quarantine, counted by column."""
+    i = Inputs(spark, data_dir).validated()
     outputs = {f"silver_{n}": i.silver(ds) for n, ds in
                (("payments", "payments"), ("ledger", "ledger_entries"), ("clearing", "clearing"),
                 ("settlement", "settlement"))}
-    outputs["quarantine_records"] = quarantine_records(spark, data_dir)
+    outputs["quarantine_records"] = quarantine_of(i)
     return audits.pan_leak_scan(outputs)
 
 

@@ -149,3 +149,13 @@ def test_a_folder_that_grows(spark, scratch):
     assert {r.source_file for r in batch.where("status = 'LOADED'").collect()} == {first, second}
     both = [landing.read_raw_tables(spark, root)["settlement_feed"] for root in (raw, f"{scratch}/batch")]
     assert sorted(map(str, both[0].collect())) == sorted(map(str, both[1].collect()))
+
+
+def test_jobs_over_several_layers_read_stored_rows(spark, sf0001):
+    lazily, once = jobs.Inputs(spark, sf0001), jobs.Inputs(spark, sf0001).validated()
+    for dataset in catalog.DATASETS:
+        for layer in ("tagged", "silver", "rejected"):
+            expected, got = getattr(lazily.parts(dataset), layer), getattr(once.parts(dataset), layer)
+            assert got.schema.simpleString() == expected.schema.simpleString()
+            assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+            assert all("ledgerloom-" in file for file in got.inputFiles())
