@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -123,13 +123,31 @@ def write_token_archive(docs: DataFrame, path: str, tokenizer_file: str | None =
 def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)`` per document: its place in the whole sequence, and its
     ids as little-endian unsigned 32-bit integers, the end id included."""
+    return _placed_segments(spark, path).mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """``(token, n)`` for each of ``tokens`` that the archive holds, counted without decoding it."""
+    return (_placed_segments(spark, path).mapInArrow(_counts(sorted(set(tokens))), "token long, n long")
+            .groupBy("token").agg(F.sum("n").alias("n")))
+
+
+def find_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """``(token, doc_id, place)`` of every occurrence of ``tokens``, found without decoding the archive.
+
+    Places count from the start of the whole sequence. Each takes some hundred steps to find, which suits
+    rare tokens; for frequent ones, reading the documents is faster."""
+    return _placed_segments(spark, path).mapInArrow(_places(sorted(set(tokens))), "token long, doc_id long, place long")
+
+
+def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
+    """Stored segments, with ``start`` counted from the start of the whole sequence."""
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     # One row per shard, so the running total is over as many rows as there are files.
     shards = segments.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     offsets = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("offset"))
     return (segments.join(F.broadcast(offsets), "shard")
-            .select((F.col("start") + F.col("offset")).alias("start"), "n_tokens", "bits", "doc_ids", "lengths", "planes")
-            .mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary"))
+            .select((F.col("start") + F.col("offset")).alias("start"), "n_tokens", "bits", "doc_ids", "lengths", "planes"))
 
 
 def _segments(shared, bits: int) -> Callable[[Batches], Batches]:
@@ -173,3 +191,27 @@ def _documents(batches: Batches) -> Batches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc_ids, pa.int64()), pa.array(start + ends - lengths), pa.array(lengths, pa.int64()), ids],
                 ["doc_id", "start", "n_tokens", "ids"])
+
+
+def _counts(tokens: list[int]) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for _, size, bits, _, _, planes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                matrix = WaveletMatrix.from_bytes(planes, size, bits)
+                found = [(token, n) for token in tokens if (n := matrix.count(token))]
+                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(2)], ["token", "n"])
+    return run
+
+
+def _places(tokens: list[int]) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for start, size, bits, doc_ids, lengths, planes in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                matrix, ends = WaveletMatrix.from_bytes(planes, size, bits), np.cumsum(lengths)
+                for token in tokens:
+                    places = np.array([matrix.find(token, k) for k in range(matrix.count(token))], np.int64)
+                    holders = [doc_ids[i] for i in np.searchsorted(ends, places, side="right")]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([token] * len(places), pa.int64()), pa.array(holders, pa.int64()), pa.array(places + start)],
+                        ["token", "doc_id", "place"])
+    return run

@@ -49,6 +49,27 @@ def test_archive_returns_every_document_in_order(spark, make_docs, texts, scratc
     assert archive.read_token_archive(spark, f"{scratch}/none").collect() == []
 
 
+def test_tokens_are_counted_and_found_in_the_archive(spark, make_docs, texts, scratch):
+    path, merging = f"{scratch}/tokens", "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    archive.write_token_archive(make_docs(*enumerate(texts)), path)
+    spark.conf.set(merging, before)
+    assert spark.read.parquet(path).count() > 1
+    held = {}
+    for row in archive.read_token_archive(spark, path).collect():
+        for k, token in enumerate(np.frombuffer(row.ids, "<u4").tolist()):
+            held.setdefault(token, set()).add((row.doc_id, row.start + k))
+    wanted = [*sorted(held)[:40], 49_999, 1 << 20, -1]
+    counts = {r.token: r.n for r in archive.count_tokens(spark, path, wanted).collect()}
+    assert counts == {t: len(held[t]) for t in wanted if t in held} and counts[0] == len(texts)
+    found = archive.find_tokens(spark, path, wanted).collect()
+    assert sorted(found) == sorted((t, *at) for t in wanted for at in held.get(t, ()))
+    archive.write_token_archive(make_docs(), f"{scratch}/none")
+    assert archive.count_tokens(spark, f"{scratch}/none", [0]).collect() == []
+    assert archive.find_tokens(spark, f"{scratch}/none", [0]).collect() == []
+
+
 @pytest.mark.parametrize("size", [1, 7, 8, 9, 500])
 def test_wavelet_matrix_answers_as_the_plain_sequence(size):
     tokens = np.random.default_rng(size).integers(0, 11, size).astype(np.uint16)
