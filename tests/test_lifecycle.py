@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from random import Random
 
+from pyspark.sql import functions as F
+
 from ledgerloom.operators import lifecycle, parties, settlement
 from ledgerloom.sources.tables import read_table
 
@@ -71,6 +74,21 @@ def test_refunds_are_a_fold_not_a_running_sum(spark):
     assert s["p"].status == "REFUNDED" and s["p"].refunded_amount == Decimal("5000")
 
 
+def test_commands_without_parties_are_spread_over_tasks(spark):
+    commands = spark.createDataFrame([cmd(f"p{n}-2", f"p{n}", at(n), "CAPTURE") for n in range(400)], CMD_SCHEMA)
+    large_tables = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in large_tables}
+    try:
+        for key, value in large_tables.items():
+            spark.conf.set(key, value)
+        facts = lifecycle.authorization_facts(commands, *parties_frames(spark))
+        tasks = Counter(r.task for r in facts.withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert tasks.total() == 400 and max(tasks.values()) < 200
+
+
 def test_refunds_must_state_amount_and_currency(spark):
     rows = settled("p") + [cmd("p-5", "p", at(10), "REFUND", None, "JPY"), cmd("p-6", "p", at(11), "REFUND", "10", None)]
     v, s, _ = replay(spark, rows)
