@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ _LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ſ", r"!-&(-/:-@\[-`{-~"
 #: Runs that the byte-level pattern keeps apart whatever stands around them.
 PLAIN_RUNS = re.compile(rf"[{_LETTERS}]+|[0-9]+|[{_SIGNS}]+|\n")
 PLAIN = re.compile(rf"(?:[{_LETTERS}0-9{_SIGNS}]|\n(?!\n|\Z))+")
+#: What most words are: a run of letters, often with signs after it.
+COMMON = re.compile(rf"([{_LETTERS}]+)([{_SIGNS}]*)")
 
 SEGMENT_SCHEMA = ("shard int, start long, n_tokens long, bits int, doc_ids array<long>, "
                   "lengths array<long>, planes binary")
@@ -65,12 +68,18 @@ class WordTokens(dict):
             return self._word(first, "") + b"".join(self.get(w) or self._word(w, " ") for w in rest)
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
+        common = COMMON.fullmatch(word)
+        if common:
+            letters, signs = " " + common[1], common[2]
+            ids = self.runs.get(letters) or self._run(letters)
+            if signs:
+                ids += self.runs.get(signs) or self._run(signs)
+        elif not word or word[0].isspace() or word[-1].isspace():
             raise WhiteSpaceRun
+        else:
+            ids = self._word(word, " ")
         if len(self) >= CACHED_WORDS:
             self.clear()
-            self.runs.clear()
-        ids = self._word(word, " ")
         if len(word) <= CACHED_LETTERS:
             self[word] = ids
         return ids
@@ -85,6 +94,8 @@ class WordTokens(dict):
         signs = run.replace(" ", "Ġ") if run.isascii() and "\n" not in run else (
             run.encode().decode("latin-1").translate(self.signs))
         ids = array(self.code, [t.id for t in self.model.tokenize(signs)]).tobytes()
+        if len(self.runs) >= CACHED_WORDS:
+            self.runs.clear()
         if len(run) <= CACHED_LETTERS:
             self.runs[run] = ids
         return ids
@@ -97,6 +108,13 @@ class WhiteSpaceRun(Exception):
     """A blank stands next to other white space, so it need not start a word."""
 
 
+@lru_cache(maxsize=1)
+def word_tokens(model: str, code: str) -> WordTokens:
+    """The words of a tokenizer file's text. A Python worker keeps them from one shard to the next,
+    so it reads the file once and tokenises only words that none of its shards had."""
+    return WordTokens(Tokenizer.from_str(model), code)
+
+
 def write_token_archive(docs: DataFrame, path: str, tokenizer_file: str | None = None,
                         id_col: str = "doc_id", text_col: str = "text") -> None:
     """Tokenise ``docs`` in id order into the new folder ``path``.
@@ -154,7 +172,7 @@ def _segments(shared, bits: int) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         code = "H" if bits <= 16 else "I"
-        words, end = WordTokens(Tokenizer.from_str(shared.value), code), array(code, [END_OF_DOCUMENT])
+        words, end = word_tokens(shared.value, code), array(code, [END_OF_DOCUMENT])
         width, end = end.itemsize, end.tobytes()
         shard, start = TaskContext.get().partitionId(), 0
         ids, parts, held = [], [], 0

@@ -95,3 +95,16 @@ def test_long_words_are_counted_right_and_not_kept():
     words = WordTokens(library, "I")
     assert list(memoryview(words.encode(text)).cast("I")) == library.encode(text, add_special_tokens=False).ids
     assert max(map(len, [*words, *words.runs])) <= 6
+
+
+def test_shards_of_a_worker_share_their_words_within_bounds(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        model = f.read()
+    words, library = archive.word_tokens(model, "H"), Tokenizer.from_str(model)
+    assert archive.word_tokens("".join(model), "H") is words
+    monkeypatch.setattr(archive, "CACHED_WORDS", 5)
+    words = WordTokens(library, "H")
+    for k in range(20):  # each text has a word too long to keep, of parts that are short enough
+        text = f"start été{'!' * k} Straße, {'-'.join(chr(97 + k) * n for n in range(1, 20))} x{k}"
+        assert list(memoryview(words.encode(text)).cast("H")) == library.encode(text, add_special_tokens=False).ids
+        assert len(words) <= 5 and len(words.runs) <= 5
